@@ -37,12 +37,16 @@ def class_gross(accounts: DataFrame, keys: list[str]) -> DataFrame:
     return accounts.groupBy(*keys, POOL).agg(F.sum(GROSS).cast(GROSS_SUM).alias(GROSS))
 
 
-def class_share(accounts: DataFrame, keys: list[str]) -> DataFrame:
-    """Each account's exact share of its pool: keys, pool, account, gross, EP."""
+def class_share(accounts: DataFrame, keys: list[str], share=exact_share) -> DataFrame:
+    """Each account's exact share of its pool: keys, pool, account, gross, EP.
+
+    ``share(part, whole)`` rounds the quotient; the default rounds it half
+    away from zero to 18 decimals.
+    """
     totals = class_gross(accounts, keys).withColumnRenamed(GROSS, "_pool_gross")
     return (
         accounts.join(sized_broadcast(totals), [*keys, POOL])
-        .withColumn("EP", exact_share(F.col(GROSS), F.col("_pool_gross")))
+        .withColumn("EP", share(F.col(GROSS), F.col("_pool_gross")))
         .drop("_pool_gross")
     )
 
@@ -80,9 +84,9 @@ def share_holder(stats: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def normalised_shares(accounts: DataFrame, keys: list[str]) -> DataFrame:
+def normalised_shares(accounts: DataFrame, keys: list[str], share=exact_share) -> DataFrame:
     """Final shares: keys, pool, account, gross, EP (holder repaired), IsHolder."""
-    shares = class_share(accounts, keys)
+    shares = class_share(accounts, keys, share)
     holders = share_holder(share_stats(shares, keys), keys).drop("MAXEP")
     joined = shares.join(sized_broadcast(holders), [*keys, POOL], "left")
     is_holder = F.coalesce(F.col(ACCOUNT) == F.col("HolderAccount"), F.lit(False))
