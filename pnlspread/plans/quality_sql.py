@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pnlspread.plans.reference_sql import CURRENT, THREE_CTE, _PROJECT
+from pnlspread.plans.reference_sql import CHECK_SHARE_SUM_SQL, CURRENT, THREE_CTE, _PROJECT
 
 _SHEETS = """
 sheets as (
@@ -244,3 +244,40 @@ QUALITY_SQL = {
     "check_reconciliation": CHECK_RECONCILIATION_SQL,
     "scope_totals": SCOPE_TOTALS_SQL,
 }
+
+TRANCHE_UPLOAD_CHANGES_SQL = (
+    "with"
+    + _SHEETS
+    + """,
+ver as (
+  select owner, fund, upload_id,
+    lag(upload_id) over (partition by owner, fund order by uploaded_at, upload_id) as prev_upload_id
+  from sheets where sheet = 'TrancheData'),
+rows_ as (
+  select distinct upload_id, row_no, AllocationClass, AccountSegmentID,
+    cast(round(AdjustedBeginningGross, 2) as decimal(15,2)) as g
+  from tranche_rows where AllocationClass is not null and AccountSegmentID is not null),
+acc as (
+  select upload_id, AllocationClass, AccountSegmentID, cast(sum(g) as decimal(25,2)) as gross
+  from rows_ group by all),
+newside as (
+  select v.owner, v.fund, v.upload_id, v.prev_upload_id, a.AllocationClass, a.AccountSegmentID, a.gross
+  from ver v join acc a on a.upload_id = v.upload_id where v.prev_upload_id is not null),
+oldside as (
+  select v.owner, v.fund, v.upload_id, v.prev_upload_id, a.AllocationClass, a.AccountSegmentID, a.gross
+  from ver v join acc a on a.upload_id = v.prev_upload_id where v.prev_upload_id is not null)
+select coalesce(n.owner, o.owner) as owner, coalesce(n.fund, o.fund) as fund,
+  coalesce(n.upload_id, o.upload_id) as upload_id, coalesce(n.prev_upload_id, o.prev_upload_id) as prev_upload_id,
+  coalesce(n.AllocationClass, o.AllocationClass) as AllocationClass,
+  coalesce(n.AccountSegmentID, o.AccountSegmentID) as AccountSegmentID,
+  case when o.AccountSegmentID is null then 'added' when n.AccountSegmentID is null then 'removed'
+       else 'changed' end as change,
+  o.gross as old_gross, n.gross as new_gross
+from newside n full join oldside o
+  on n.upload_id = o.upload_id and n.AllocationClass = o.AllocationClass and n.AccountSegmentID = o.AccountSegmentID
+where o.AccountSegmentID is null or n.AccountSegmentID is null or o.gross is distinct from n.gross
+"""
+)
+
+QUALITY_SQL["check_share_sum"] = CHECK_SHARE_SUM_SQL
+QUALITY_SQL["tranche_upload_changes"] = TRANCHE_UPLOAD_CHANGES_SQL

@@ -179,3 +179,99 @@ ALLOCATION_SQL = {
     "pl_prepared": PL_PREPARED_SQL,
     "ledger_reconcile": LEDGER_RECONCILE_SQL,
 }
+
+
+def _selection(where: str) -> str:
+    return "with" + CURRENT + f"select * from tr where {where}"
+
+
+def _amounts(column: str) -> str:
+    return (
+        "with" + CURRENT + "select owner, fund, upload_id, row_no, AllocationClass, AllocationClassCode, "
+        f"LedgerAccount, {column} as Amount from pr where coalesce({column}, 0) <> 0"
+    )
+
+
+# Shares of every dataset with a current TrancheData sheet (ready or not).
+SHARES = """,
+acc as (
+  select owner, fund, AllocationClass, AccountSegmentID, sum(AdjustedBeginningGross) as gross,
+         cast(sum(AdjustedBeginningGross) * 100 as hugeint) as a
+  from tr group by all),
+tot as (select owner, fund, AllocationClass, cast(sum(gross) * 100 as hugeint) as t from acc group by all),
+ep0 as (
+  select c.*, case when p.t is null or p.t = 0 or c.a is null then null
+    else sign(c.a) * sign(p.t) * ((2 * abs(c.a) * cast(1000000000000000000 as hugeint) + abs(p.t)) // (2 * abs(p.t)))
+    end as n
+  from acc c join tot p using (owner, fund, AllocationClass)),
+stats as (
+  select owner, fund, AllocationClass, sum(n) as s from ep0 group by all),
+hold as (
+  select owner, fund, AllocationClass, AccountSegmentID as holder, n as maxn from (
+    select *, row_number() over (partition by owner, fund, AllocationClass order by n desc, AccountSegmentID) rn
+    from ep0 where n is not null) where rn = 1),
+fin as (
+  select e.owner, e.fund, e.AllocationClass, e.AccountSegmentID, e.gross,
+    case when h.holder is not null then e.n + cast(1000000000000000000 as hugeint) - s.s else e.n end as n,
+    h.holder is not null as IsHolder
+  from ep0 e join stats s using (owner, fund, AllocationClass)
+  left join hold h on e.owner = h.owner and e.fund = h.fund and e.AllocationClass = h.AllocationClass
+    and e.AccountSegmentID = h.holder)
+"""
+
+
+def _units(expr: str) -> str:
+    """An integer count of 1e-18 units as decimal(38,18)."""
+    return (
+        f"cast(cast({expr} as decimal(38,0)) * cast('0.000000000000000001' as decimal(18,18)) as decimal(38,18))"
+    )
+
+
+CLASS_SHARE_SQL = (
+    "with" + CURRENT + SHARES
+    + f"select owner, fund, AllocationClass, AccountSegmentID, cast(gross as decimal(25,2)) as AdjustedBeginningGross, "
+    f"{_units('n')} as EP from ep0"
+)
+SHARE_RESIDUAL_SQL = (
+    "with" + CURRENT + SHARES
+    + f"select owner, fund, AllocationClass, {_units('s')} as EPSUM, "
+    f"{_units('cast(1000000000000000000 as hugeint) - s')} as Diff from stats"
+)
+SHARE_HOLDER_SQL = (
+    "with" + CURRENT + SHARES
+    + f"select h.owner, h.fund, h.AllocationClass, h.holder as HolderAccount, {_units('h.maxn')} as MAXEP, "
+    f"{_units('h.maxn + cast(1000000000000000000 as hugeint) - s.s')} as FinalMaxEp "
+    "from hold h join stats s using (owner, fund, AllocationClass)"
+)
+SHARE_NORMALISED_SQL = (
+    "with" + CURRENT + SHARES
+    + "select owner, fund, AllocationClass, AccountSegmentID, cast(gross as decimal(25,2)) as AdjustedBeginningGross, "
+    f"{_units('n')} as EP, IsHolder from fin"
+)
+CHECK_SHARE_SUM_SQL = (
+    "with" + CURRENT + SHARES
+    + f"select owner, fund, AllocationClass, {_units('sum(n)')} as EPSUM from fin group by all "
+    "having sum(n) is null or sum(n) <> cast(1000000000000000000 as hugeint)"
+)
+PL_ALLOCATED_SQL = (
+    "with" + CURRENT + "," + MASTER_CTE
+    + f"select owner, fund, pool, cls as AllocationClass, code as AllocationClassCode, ledger as LedgerAccount, "
+    f"AccountSegmentID, {_units('n')} as EP, "
+    "cast(cast(cents as decimal(38,0)) * cast('0.01' as decimal(2,2)) as decimal(18,2)) as Actual from m_pieces"
+)
+
+ALLOCATION_SQL.update(
+    {
+        "tranche_master_untagged": _selection("coalesce(TrancheTag, 0) = 0"),
+        "tranche_onshore": _selection("TrancheTag = 1"),
+        "tranche_offshore": _selection("TrancheTag = 2"),
+        "pl_onshore": _amounts("Amount1"),
+        "pl_offshore": _amounts("Amount2"),
+        "pl_master_amount3": _amounts("Amount3"),
+        "class_share": CLASS_SHARE_SQL,
+        "share_residual": SHARE_RESIDUAL_SQL,
+        "share_holder": SHARE_HOLDER_SQL,
+        "share_normalised": SHARE_NORMALISED_SQL,
+        "pl_allocated": PL_ALLOCATED_SQL,
+    }
+)

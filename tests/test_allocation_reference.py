@@ -8,18 +8,7 @@ from pnlspread.plans import allocation as plans
 from pnlspread.plans.reference_sql import ALLOCATION_SQL
 from tests.conftest import assert_same_rows, data_dir, duck_over
 
-CASES = [
-    ("load_current_tranche", plans.load_current_tranche),
-    ("load_current_pl", plans.load_current_pl),
-    ("class_gross", plans.class_gross),
-    ("pl_prepared", plans.pl_prepared),
-    ("ledger_reconcile", plans.ledger_reconcile),
-    ("allocation_master", plans.allocation_master),
-    ("allocation_onshore", plans.allocation_onshore),
-    ("allocation_offshore", plans.allocation_offshore),
-    ("allocation_master_untagged", plans.allocation_master_untagged),
-    ("allocation_three", plans.allocation_three),
-]
+CASES = [(name, getattr(plans, name)) for name in ALLOCATION_SQL]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
