@@ -78,6 +78,28 @@ def spread(amount: Column, share: Column, scale: int) -> Column:
     return F.when(fits, half_up(near, scale)).otherwise(half_up(wide, scale))
 
 
+def narrow_share(share: Column) -> Column:
+    """``share`` as decimal(20,18) when |share| < 100, else null: the fast operand of :func:`spread_fast`."""
+    return F.when(F.abs(share) < F.lit(100), share.cast(DecimalType(20, 18)))
+
+
+def narrow_amount(amount: Column) -> Column:
+    """``amount`` as decimal(18,6) when |amount| < 1e12, else null: the fast operand of :func:`spread_fast`."""
+    return F.when(F.abs(amount) < F.lit(10**12), amount.cast(DecimalType(18, 6)))
+
+
+def spread_fast(amount: Column, share: Column, narrow_a: Column, narrow_s: Column, scale: int) -> Column:
+    """:func:`spread` with the operands' narrowed forms computed once per account and per line.
+
+    The accounts x lines product is the hottest expression of an allocation;
+    casting and range-checking each operand where it has few rows leaves one
+    multiplication and one rounding per product row.
+    """
+    near = half_up(narrow_a * narrow_s, scale)
+    wide = half_up(amount.cast(DecimalType(24, 6)) * share.cast(DecimalType(24, 18)), scale)
+    return F.when(narrow_a.isNotNull() & narrow_s.isNotNull(), near).otherwise(wide)
+
+
 def spread_cents(amount: Column, share: Column, scale: int) -> Column:
     """amount (2 decimals) * share (18 decimals) rounded to ``scale`` decimals.
 

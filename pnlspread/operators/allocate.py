@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlspread.functions.decimals import half_up, spread, zero
+from pnlspread.functions.decimals import half_up, narrow_amount, narrow_share, spread_fast, zero
 from pnlspread.functions.sizing import sized_broadcast
 from pnlspread.operators.shares import normalised_shares, pool_accounts
 from pnlspread.schemas import (
@@ -113,12 +113,12 @@ def pl_lines(pl: DataFrame, keys: list[str]) -> DataFrame:
     ).agg(F.sum(amount).cast(LINE_AMOUNT).alias("Amount"))
 
 
-def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
+def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair each account with every line of its lower-cased class; Actual = amount x EP in cents.
 
     Columns: keys, pool, AllocationClass (lower), AllocationClassCode,
     LedgerAccount, AccountSegmentID, AdjustedBeginningGross, EP, IsHolder,
-    Actual, plus ``_line_amount`` (null on '0' rows).
+    Actual, ``_line_amount`` (null on '0' rows) and the line columns ``carry``.
     """
     side = lines.select(
         *keys,
@@ -126,13 +126,16 @@ def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str]) -> DataFr
         "AllocationClassCode",
         "LedgerAccount",
         F.col("Amount").alias("_line_amount"),
+        narrow_amount(F.col("Amount")).alias("_line_narrow"),
+        *carry,
+    )
+    accounts = shares.withColumn("_class", F.lower(F.col("AllocationClass"))).withColumn(
+        "_ep_narrow", narrow_share(F.col("EP"))
     )
-    accounts = shares.withColumn("_class", F.lower(F.col("AllocationClass")))
     joined = accounts.join(sized_broadcast(side), [*keys, "_class"], "left")
     has_line = F.col("LedgerAccount").isNotNull()
-    actual = F.when(
-        has_line & F.col("EP").isNotNull(), spread(F.col("_line_amount"), F.col("EP"), 2)
-    ).otherwise(zero(18, 2))
+    product = spread_fast(F.col("_line_amount"), F.col("EP"), F.col("_line_narrow"), F.col("_ep_narrow"), 2)
+    actual = F.when(has_line & F.col("EP").isNotNull(), product).otherwise(zero(18, 2))
     return joined.select(
         *keys,
         F.col("AllocationClass").alias("pool"),
@@ -145,6 +148,7 @@ def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str]) -> DataFr
         "IsHolder",
         actual.cast(MONEY).alias("Actual"),
         "_line_amount",
+        *carry,
     )
 
 
@@ -168,20 +172,30 @@ def reconcile(pieces: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def place_residual(pieces: DataFrame, recon: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach each line's reconciliation; the holder's AllocatedPL = Actual + LedgerAmountDiff."""
-    r = recon.select(*[F.col(c).alias(f"_r_{c}") for c in recon.columns])
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in keys]
-    cond += [
-        F.col("_line_amount").isNotNull(),
-        F.col("AllocationClass") == F.col("_r_AllocationClass"),
-        F.col("AllocationClassCode").eqNullSafe(F.col("_r_AllocationClassCode")),
-        F.col("LedgerAccount") == F.col("_r_LedgerAccount"),
+RECON = ("AllocatedPLSUM", "LedgerAmount", "LedgerAmountDiff")
+
+
+def reconciled_lines(lines: DataFrame, recon: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines that reached accounts, with their reconciliation columns (a line-sized join)."""
+    r = recon.select(*keys, *[F.col(c).alias(f"_r_{c}") for c in LINE], *RECON)
+    cond = [lines[k] == r[k] for k in keys] + [
+        lines["AllocationClass"] == r["_r_AllocationClass"],
+        lines["AllocationClassCode"].eqNullSafe(r["_r_AllocationClassCode"]),
+        lines["LedgerAccount"] == r["_r_LedgerAccount"],
     ]
-    joined = pieces.join(sized_broadcast(r), cond, "left")
-    diff = F.col("_r_LedgerAmountDiff")
+    return lines.join(r, cond).select(*[lines[c] for c in lines.columns], *RECON)
+
+
+def place_residual(shares: DataFrame, lines: DataFrame, recon: DataFrame, keys: list[str]) -> DataFrame:
+    """Final rows: every piece with its line's reconciliation; the holder adds LedgerAmountDiff.
+
+    The reconciliation rides on the broadcast line table, so the accounts x
+    lines rows are produced once more by a single map-side join.
+    """
+    pieces = spread_lines(shares, reconciled_lines(lines, recon, keys), keys, RECON)
+    diff = F.col("LedgerAmountDiff")
     allocated = F.when(F.col("IsHolder"), F.col("Actual") + diff).otherwise(F.col("Actual"))
-    return joined.select(
+    return pieces.select(
         *keys,
         "pool",
         "AllocationClass",
@@ -191,9 +205,9 @@ def place_residual(pieces: DataFrame, recon: DataFrame, keys: list[str]) -> Data
         "EP",
         "LedgerAccount",
         "Actual",
-        F.col("_r_AllocatedPLSUM").alias("AllocatedPLSUM"),
-        F.col("_r_LedgerAmount").alias("LedgerAmount"),
-        diff.alias("LedgerAmountDiff"),
+        "AllocatedPLSUM",
+        "LedgerAmount",
+        "LedgerAmountDiff",
         allocated.cast(MONEY).alias("AllocatedPL"),
     )
 
@@ -223,7 +237,7 @@ def allocate(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Allocation:
     lines = pl_lines(pl, keys)
     pieces = spread_lines(shares, lines, keys)
     recon = reconcile(pieces, keys)
-    result = place_residual(pieces, recon, keys)
+    result = place_residual(shares, lines, recon, keys)
     return Allocation(keys, accounts, shares, lines, pieces, recon, result)
 
 

@@ -3,8 +3,10 @@
 Sheet rows land as read, so a row can arrive twice (same upload_id and row_no,
 identical) and can miss the fields the allocation needs.  Rows are kept once
 per (upload_id, row_no); rows without class or account (tranche) or without
-class or ledger (PL) are quarantined.  Deduplication is an aggregation keyed
-by (upload_id, row_no), which spreads any single large upload evenly.
+class or ledger (PL) are quarantined.  Repeated deliveries are identical rows,
+so deduplication is a hash aggregation on the whole row (``distinct``), with
+partial aggregation before its shuffle; the key includes row_no, which
+spreads any single large upload evenly.
 """
 
 from __future__ import annotations
@@ -25,16 +27,14 @@ def clean_tranche(rows: DataFrame) -> DataFrame:
     """Tranche rows once per (upload_id, row_no), class and account present, gross in cents."""
     return (
         rows.where(F.col("AllocationClass").isNotNull() & F.col("AccountSegmentID").isNotNull())
-        .dropDuplicates(ROW_KEY)
+        .distinct()
         .withColumn("AdjustedBeginningGross", half_up(F.col("AdjustedBeginningGross"), 2, 15))
     )
 
 
 def clean_pl(rows: DataFrame) -> DataFrame:
     """PL rows once per (upload_id, row_no), class and ledger present, values as landed."""
-    return rows.where(
-        F.col("AllocationClass").isNotNull() & F.col("LedgerAccount").isNotNull()
-    ).dropDuplicates(ROW_KEY)
+    return rows.where(F.col("AllocationClass").isNotNull() & F.col("LedgerAccount").isNotNull()).distinct()
 
 
 def rows_of_uploads(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -108,6 +108,6 @@ def quarantine_rows(tranche_rows: DataFrame, pl_rows: DataFrame) -> DataFrame:
     )
     return (
         tranche.unionByName(pl)
-        .dropDuplicates(["sheet", *ROW_KEY])
+        .distinct()
         .select("sheet", "upload_id", "row_no", "reason")
     )
