@@ -150,3 +150,24 @@ ALLOCATION_COLUMNS = [
 ]
 
 BOOL = BooleanType()
+
+# The written allocation results: keys, scope, then ALLOCATION_COLUMNS.
+ALLOCATION_RESULTS = StructType(
+    [
+        StructField("owner", StringType()),
+        StructField("fund", StringType()),
+        StructField("alloc_type", IntegerType()),
+        StructField("pool", StringType()),
+        StructField("AllocationClass", StringType()),
+        StructField("AllocationClassCode", StringType()),
+        StructField("AccountSegmentID", LongType()),
+        StructField("AdjustedBeginningGross", GROSS_SUM),
+        StructField("EP", SHARE),
+        StructField("LedgerAccount", StringType()),
+        StructField("Actual", MONEY),
+        StructField("AllocatedPLSUM", MONEY),
+        StructField("LedgerAmount", MONEY),
+        StructField("LedgerAmountDiff", MONEY),
+        StructField("AllocatedPL", MONEY),
+    ]
+)
