@@ -27,17 +27,23 @@ ACCOUNT = "AccountSegmentID"
 GROSS = "AdjustedBeginningGross"
 
 
-def pool_accounts(tranche: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per (keys, pool, account); gross = sum of its non-null grosses.
-
-    The rows are hash-partitioned by the grouping key into the session's
-    shuffle parallelism, and that exchange serves the aggregation.  Account
-    rows are small next to the accounts x lines rows generated from them, so
-    they are kept spread over every task rather than coalesced by size.
+def account_partitions(tranche: DataFrame, keys: list[str]) -> DataFrame:
+    """Tranche rows hash-partitioned by (keys, pool, account), repeated deliveries removed.
+
+    One exchange into the session's shuffle parallelism serves both the
+    removal of repeats (identical rows share the key) and the account
+    aggregation after it.  Account rows are small next to the accounts x
+    lines rows generated from them, so they stay spread over every task
+    rather than being coalesced by size.
     """
     parts = int(tranche.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread_rows = tranche.repartition(parts, *keys, POOL, ACCOUNT)
-    return spread_rows.groupBy(*keys, POOL, ACCOUNT).agg(F.sum(GROSS).cast(GROSS_SUM).alias(GROSS))
+    return tranche.repartition(parts, *keys, POOL, ACCOUNT).distinct()
+
+
+def pool_accounts(tranche: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (keys, pool, account); gross = sum of its non-null grosses."""
+    rows = account_partitions(tranche, keys)
+    return rows.groupBy(*keys, POOL, ACCOUNT).agg(F.sum(GROSS).cast(GROSS_SUM).alias(GROSS))
 
 
 def class_gross(accounts: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pnlspread import schemas
 from pnlspread.operators import allocate as alloc
 from pnlspread.operators import shares as sh
+from pnlspread.operators import three
 from pnlspread.plans.inputs import Inputs
 from pnlspread.schemas import DATASET
 
@@ -78,7 +79,7 @@ def pl_master_amount3(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accounts(spark: SparkSession, root: str) -> DataFrame:
-    return sh.pool_accounts(Inputs(spark, root).tranche, DATASET).persist()
+    return sh.pool_accounts(Inputs(spark, root).tranche_rows, DATASET).persist()
 
 
 def class_gross(spark: SparkSession, root: str) -> DataFrame:
@@ -163,10 +164,14 @@ def allocation_master_untagged(spark: SparkSession, root: str) -> DataFrame:
     return _single_scope(spark, root, alloc.UNTAGGED_MASTER_SCOPE)
 
 
+def three_wide(inputs: Inputs) -> three.ThreeScopes:
+    """Master, Onshore and Offshore pieces of every ready dataset, side by side."""
+    return three.allocate_three(inputs.ready_tranche, inputs.ready_pl, DATASET)
+
+
 def three_scopes(inputs: Inputs) -> DataFrame:
-    """Master, Onshore and Offshore allocations of every ready dataset, one plan."""
-    run = alloc.allocate_scopes(inputs.ready_tranche, inputs.ready_pl, DATASET)
-    return run.result.select("owner", "fund", "alloc_type", *schemas.ALLOCATION_COLUMNS)
+    """Master, Onshore and Offshore allocations of every ready dataset, one row per scope piece."""
+    return three_wide(inputs).long.select("owner", "fund", "alloc_type", *schemas.ALLOCATION_COLUMNS)
 
 
 def allocation_three(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pnlspread.functions.sizing import sized_broadcast
 from pnlspread.schemas import DATASET
-from pnlspread.sources.sheets import current_pl, current_tranche
+from pnlspread.sources.sheets import current_pl, current_tranche, current_tranche_rows
 from pnlspread.sources.tables import Tables
 from pnlspread.sources.uploads import ready_datasets
 
@@ -44,9 +44,19 @@ class Inputs:
         """Datasets holding both a TrancheData and a PL upload, broadcast-ready."""
         return sized_broadcast(ready_datasets(self.uploads))
 
+    @cached_property
+    def tranche_rows(self) -> DataFrame:
+        """Usable current tranche rows, repeats not yet removed (for account aggregations)."""
+        return current_tranche_rows(self.uploads, self.tables.tranche_rows())
+
     @cached_property
     def ready_tranche(self) -> DataFrame:
-        return self.tranche.join(self.ready, DATASET, "left_semi")
+        """Current tranche rows of ready datasets, repeats not yet removed.
+
+        Every consumer aggregates accounts, which removes repeats in the same
+        exchange (:func:`pnlspread.operators.shares.account_partitions`).
+        """
+        return self.tranche_rows.join(self.ready, DATASET, "left_semi")
 
     @cached_property
     def ready_pl(self) -> DataFrame:

@@ -75,7 +75,7 @@ def check_unallocated_pl(spark: SparkSession, root: str) -> DataFrame:
 def check_zero_gross_pools(spark: SparkSession, root: str) -> DataFrame:
     """Classes with zero or missing capital and the P&L they leave unplaced."""
     inputs = Inputs(spark, root)
-    accounts = sh.pool_accounts(inputs.tranche, DATASET)
+    accounts = sh.pool_accounts(inputs.tranche_rows, DATASET)
     return ck.zero_gross_pools(accounts, alloc.pl_lines(inputs.pl, DATASET))
 
 
@@ -106,7 +106,7 @@ def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def check_share_sum(spark: SparkSession, root: str) -> DataFrame:
     """Classes whose final shares do not add up to exactly one."""
-    accounts = sh.pool_accounts(Inputs(spark, root).tranche, DATASET).persist()
+    accounts = sh.pool_accounts(Inputs(spark, root).tranche_rows, DATASET).persist()
     return ck.share_sum_misses(sh.normalised_shares(accounts, DATASET))
 
 
@@ -121,7 +121,7 @@ def dataset_health(spark: SparkSession, root: str) -> DataFrame:
     tables = inputs.tables
     current = up.current_uploads(inputs.uploads).select("upload_id", "sheet", *DATASET)
     quarantined = st.quarantine_rows(tables.tranche_rows(), tables.pl_rows()).join(current, ["upload_id", "sheet"])
-    accounts = sh.pool_accounts(inputs.tranche, DATASET)
+    accounts = sh.pool_accounts(inputs.tranche_rows, DATASET)
     checks = [
         ck.count_per_dataset(quarantined, "quarantined"),
         ck.count_per_dataset(

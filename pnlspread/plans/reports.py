@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pnlspread.operators import combined as cb
 from pnlspread.operators import reports as rp
-from pnlspread.plans.allocation import three_scopes
+from pnlspread.operators.three import combined_from_wide
+from pnlspread.plans.allocation import three_wide
 from pnlspread.plans.inputs import Inputs
 from pnlspread.schemas import SENTINEL_LEDGER
 
 
 def _detail(spark: SparkSession, root: str) -> DataFrame:
-    return cb.combined_detail(three_scopes(Inputs(spark, root)))
+    return combined_from_wide(three_wide(Inputs(spark, root)).wide, "alloc", keep_sentinel=False)
 
 
 def combined_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -23,7 +24,7 @@ def combined_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_detail_actual(spark: SparkSession, root: str) -> DataFrame:
     """Combined before adjustment (unrepaired Actual) of every ready dataset."""
-    return cb.combined_detail_actual(three_scopes(Inputs(spark, root)))
+    return combined_from_wide(three_wide(Inputs(spark, root)).wide, "actual", keep_sentinel=True)
 
 
 def combined_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +64,7 @@ def detail_ledgers(inputs: Inputs, max_values: int = cb.MAX_PIVOT_LEDGERS) -> li
 
 def _pivot(spark: SparkSession, root: str, kind: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    detail = cb.combined_detail(three_scopes(inputs))
+    detail = combined_from_wide(three_wide(inputs).wide, "alloc", keep_sentinel=False)
     return cb.pivot(detail, kind, detail_ledgers(inputs))
 
 
@@ -123,9 +124,9 @@ def report_filter_class(spark: SparkSession, root: str) -> DataFrame:
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every queued report request answered in long form (request, row keys, measure, value)."""
     inputs = Inputs(spark, root)
-    three = three_scopes(inputs).persist()
-    detail = cb.combined_detail(three)
-    actual = cb.combined_detail_actual(three)
+    wide = three_wide(inputs).wide.persist()
+    detail = combined_from_wide(wide, "alloc", keep_sentinel=False)
+    actual = combined_from_wide(wide, "actual", keep_sentinel=True)
     return rp.all_reports_long(
         inputs.tables.report_requests(), detail, actual, cb.combined_summary(detail), cb.combined_pl(detail)
     )

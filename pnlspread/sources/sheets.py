@@ -23,13 +23,16 @@ from pnlspread.sources.uploads import current_upload_ids
 ROW_KEY = ["upload_id", "row_no"]
 
 
+def usable_tranche(rows: DataFrame) -> DataFrame:
+    """Tranche rows with class and account present, gross in cents; repeated deliveries kept."""
+    return rows.where(F.col("AllocationClass").isNotNull() & F.col("AccountSegmentID").isNotNull()).withColumn(
+        "AdjustedBeginningGross", half_up(F.col("AdjustedBeginningGross"), 2, 15)
+    )
+
+
 def clean_tranche(rows: DataFrame) -> DataFrame:
     """Tranche rows once per (upload_id, row_no), class and account present, gross in cents."""
-    return (
-        rows.where(F.col("AllocationClass").isNotNull() & F.col("AccountSegmentID").isNotNull())
-        .distinct()
-        .withColumn("AdjustedBeginningGross", half_up(F.col("AdjustedBeginningGross"), 2, 15))
-    )
+    return usable_tranche(rows).distinct()
 
 
 def clean_pl(rows: DataFrame) -> DataFrame:
@@ -46,12 +49,20 @@ def rows_of_uploads(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.join(sized_broadcast(chosen), "upload_id")
 
 
+def current_tranche_rows(uploads: DataFrame, tranche_rows: DataFrame) -> DataFrame:
+    """Usable rows of each dataset's current TrancheData upload, repeated deliveries not yet removed.
+
+    Account-level aggregations remove repeats inside their own partitions
+    (see :func:`pnlspread.operators.shares.pool_accounts`), which saves a
+    shuffle of the largest input.
+    """
+    chosen = current_upload_ids(uploads, TRANCHE_SHEET)
+    return usable_tranche(rows_of_uploads(tranche_rows, chosen)).select(*schemas.CURRENT_TRANCHE.fieldNames())
+
+
 def current_tranche(uploads: DataFrame, tranche_rows: DataFrame) -> DataFrame:
     """Clean rows of each dataset's current TrancheData upload (CURRENT_TRANCHE columns)."""
-    chosen = current_upload_ids(uploads, TRANCHE_SHEET)
-    return clean_tranche(rows_of_uploads(tranche_rows, chosen)).select(
-        *schemas.CURRENT_TRANCHE.fieldNames()
-    )
+    return current_tranche_rows(uploads, tranche_rows).distinct()
 
 
 def current_pl(uploads: DataFrame, pl_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pnlspread import schemas
 from pnlspread.operators import combined as cb
 from pnlspread.operators import legacy as lg
 from pnlspread.operators.allocate import allocate, allocate_scopes
+from pnlspread.operators.three import allocate_three, combined_from_wide
+from tests.conftest import spark_rows
 
 KEYS = ["owner", "fund"]
 
@@ -145,3 +147,14 @@ def test_result_types(inputs):
     assert types["EP"] == schemas.SHARE
     assert types["AllocatedPL"] == schemas.MONEY
     assert types["AdjustedBeginningGross"] == schemas.GROSS_SUM
+
+
+def test_side_by_side_scopes_equal_separate_scopes(inputs):
+    tranche, pl = inputs
+    separate = allocate_scopes(tranche, pl, KEYS).result
+    together = allocate_three(tranche, pl, KEYS)
+    assert spark_rows(together.long, separate.columns) == spark_rows(separate)
+    detail = combined_from_wide(together.wide, "alloc", keep_sentinel=False)
+    assert spark_rows(detail) == spark_rows(cb.combined_detail(separate))
+    actual = combined_from_wide(together.wide, "actual", keep_sentinel=True)
+    assert spark_rows(actual) == spark_rows(cb.combined_detail_actual(separate))
