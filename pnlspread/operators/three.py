@@ -150,17 +150,24 @@ def _pieces(shares: DataFrame, lines: DataFrame, keys: list[str], carry: list[st
 
 
 def wide_recon(pieces: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Lines that reached accounts with each scope's sum, ledger amount and difference."""
+    """Lines that reached accounts with each scope's sum, ledger amount and difference.
+
+    Pieces are whole cents, so their sums run on 64-bit integers (cents) and
+    are turned back into decimals once per line.
+    """
     sums = (
         pieces.where("_has_line")
         .groupBy(*keys, *LINE)
         .agg(*[c for s, _ in SCOPES for c in (
-            F.sum(f"actual_{s}").alias(f"_sum_{s}"),
+            F.sum((F.col(f"actual_{s}") * F.lit(100)).cast("long")).alias(f"_cents_{s}"),
             F.bool_or(F.col(f"actual_{s}").isNotNull()).alias(f"_any_{s}"),
         )])
     )
-    r = sums.select(*[F.col(k).alias(f"_r_{k}") for k in [*keys, *LINE]],
-                    *[c for s, _ in SCOPES for c in (f"_sum_{s}", f"_any_{s}")])
+    r = sums.select(
+        *[F.col(k).alias(f"_r_{k}") for k in [*keys, *LINE]],
+        *[(F.col(f"_cents_{s}").cast("decimal(20,0)") / F.lit(100)).alias(f"_sum_{s}") for s, _ in SCOPES],
+        *[f"_any_{s}" for s, _ in SCOPES],
+    )
     cond = [lines[k] == r[f"_r_{k}"] for k in [*keys, "AllocationClass", "LedgerAccount"]]
     cond.append(lines["AllocationClassCode"].eqNullSafe(r["_r_AllocationClassCode"]))
     joined = lines.join(r, cond)
