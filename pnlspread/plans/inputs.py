@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pnlspread import schemas
 from pnlspread.functions.sizing import sized_broadcast
-from pnlspread.schemas import DATASET
-from pnlspread.sources.sheets import current_pl, current_tranche, current_tranche_rows
+from pnlspread.schemas import DATASET, PL_SHEET, TRANCHE_SHEET
+from pnlspread.sources.sheets import clean_pl, rows_of_uploads, usable_tranche
 from pnlspread.sources.tables import Tables
-from pnlspread.sources.uploads import ready_datasets
+from pnlspread.sources.uploads import current_uploads
 
 
 @dataclass
@@ -29,25 +31,36 @@ class Inputs:
     def uploads(self) -> DataFrame:
         return self.tables.uploads()
 
+    @cached_property
+    def current(self) -> DataFrame:
+        """The current upload of every dataset sheet, computed once (one row per dataset sheet)."""
+        return current_uploads(self.uploads).persist()
+
+    def _chosen(self, sheet: str) -> DataFrame:
+        return self.current.where(F.col("sheet") == sheet).select("upload_id", "owner", "fund")
+
     @cached_property
     def tranche(self) -> DataFrame:
         """Current tranche rows of every dataset (load_current_tranche)."""
-        return current_tranche(self.uploads, self.tables.tranche_rows())
+        return self.tranche_rows.distinct()
 
     @cached_property
     def pl(self) -> DataFrame:
         """Current PL rows of every dataset (load_current_pl)."""
-        return current_pl(self.uploads, self.tables.pl_rows())
+        rows = rows_of_uploads(self.tables.pl_rows(), self._chosen(PL_SHEET))
+        return clean_pl(rows).select(*schemas.CURRENT_PL.fieldNames())
 
     @cached_property
     def ready(self) -> DataFrame:
-        """Datasets holding both a TrancheData and a PL upload, broadcast-ready."""
-        return sized_broadcast(ready_datasets(self.uploads))
+        """Datasets with both a current TrancheData and a current PL upload, broadcast-ready."""
+        both = self.current.groupBy(*DATASET).agg(F.count_distinct("sheet").alias("_sheets"))
+        return sized_broadcast(both.where(F.col("_sheets") == 2).select(*DATASET))
 
     @cached_property
     def tranche_rows(self) -> DataFrame:
         """Usable current tranche rows, repeats not yet removed (for account aggregations)."""
-        return current_tranche_rows(self.uploads, self.tables.tranche_rows())
+        rows = rows_of_uploads(self.tables.tranche_rows(), self._chosen(TRANCHE_SHEET))
+        return usable_tranche(rows).select(*schemas.CURRENT_TRANCHE.fieldNames())
 
     @cached_property
     def ready_tranche(self) -> DataFrame:
