@@ -190,6 +190,20 @@ def train_languages(labelled: DataFrame, per_label: int = 1500, steps: int = 300
     return network
 
 
+def _predictions(network: ByteNetwork, texts: pa.Array) -> Iterator[tuple[int, int, list[str], np.ndarray]]:
+    """For ranges of texts: first, last, languages and scores."""
+    data, starts = string_bytes(texts)
+    for i, j in blocks(starts):
+        names, scores = [UNKNOWN] * (j - i), np.zeros(j - i)
+        if network.labels:
+            means = network.documents(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
+            best = means.argmax(axis=1)
+            for k, text in enumerate(texts.slice(i, j - i)):
+                if text.is_valid and LETTER.search(text.as_py()):
+                    names[k], scores[k] = network.labels[best[k]], min(1.0, means[k, best[k]])
+        yield i, j, names, scores
+
+
 def predict_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (the mean probability of that language) of every row.
 
@@ -199,20 +213,23 @@ def predict_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, starts = string_bytes(batch.column("text"))
-            for i, j in blocks(starts):
-                names, scores = [UNKNOWN] * (j - i), np.zeros(j - i)
-                if network.labels:
-                    means = network.documents(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
-                    best = means.argmax(axis=1)
-                    for k, text in enumerate(batch.column("text").slice(i, j - i)):
-                        if text.is_valid and LETTER.search(text.as_py()):
-                            names[k], scores[k] = network.labels[best[k]], min(1.0, means[k, best[k]])
+            for i, j, names, scores in _predictions(network, batch.column("text")):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, j - i), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(predicted, "doc_id long, lang_pred string, score double")
 
 
+def in_known_languages(docs: DataFrame, network: ByteNetwork, least_score: float = 0.4) -> DataFrame:
+    """``docs``, whole rows, without texts that have no letter or in which no language reaches ``least_score``."""
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, _, scores in _predictions(network, batch.column("text")):
+                yield batch.slice(i, j - i).filter(pa.array(scores >= least_score))
+
+    return docs.mapInArrow(known, docs.schema)
+
+
 def held_out(folds: int, fold: int):
     """Whether a row is kept from training: crc32 of its doc_id as text falls into ``fold`` of ``folds``."""
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == fold, F.lit(False))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pnlspread.llm import exact, hosts, language, near, pieces, quality
+from pnlspread.llm import exact, hosts, language, leaks, lines, near, pieces, quality, suffixes
 from pnlspread.llm.tables import read, stored
 
 
@@ -40,3 +41,20 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near copies and whether it stays."""
     return near.near_copies(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it repeats passages of 400 bytes found elsewhere, and a digest of the rest."""
+    left = suffixes.remove_repeats(read(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["begin"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, word for word or nearly so."""
+    return leaks.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of its lines repeat earlier lines of the corpus."""
+    return lines.repeated_lines(read(spark, folder, "documents"))
