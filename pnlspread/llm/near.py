@@ -5,8 +5,9 @@ trees, documents branch by the minwise shingle of a chosen hash function: those
 that share it meet in a node.  Nodes of few documents are compared
 exhaustively; larger ones branch again by further hash functions.  Documents
 that still share a large node after the last branching are nearly all copies of
-one text: each is compared with the node's centre, and those that do not hang
-together with it are then compared with the whole node.
+one text: each is compared with the node's centre.  If that leaves a node in
+several groups, its documents are matched by their rarest shingles, which finds
+every remaining link without comparing all pairs of the node.
 
 Short sketches sort out unlikely pairs; the rest are confirmed on full sets.
 """
@@ -115,6 +116,39 @@ def chosen_paths(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFra
     return pairs.distinct(), large.select("node", *keep)
 
 
+def rarest_shared(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a`` < ``b``) of ``texts`` that can be ``similarity`` alike, by the prefix filter.
+
+    With each document's shingles ordered from the rarest on, two similar ones
+    share a shingle among their first few, and have enough left behind it.
+    Copies differ by edits that hardly any other copy has, so few pairs pass.
+    """
+    percent = round(100 * similarity)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, values, counts in _sets(batch.column("text")):
+                owner = np.repeat(np.arange(i, j), counts)
+                for at in range(0, len(values), 1 << 17):
+                    part = slice(at, at + (1 << 17))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(owner[part])), pa.array(np.repeat(counts, counts)[part]), pa.array(values[part].view(np.int64))], ["doc_id", "n", "shingle"]
+                    )
+
+    rows = stored(texts.mapInArrow(listed, "doc_id long, n long, shingle long"), "shingles")
+    common = rows.groupBy("shingle").count().filter("count > 1")
+    ranked = rows.join(common, "shingle", "left").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "shingle"))).alias("all"))
+    prefix = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1).cast("int"))
+    first = ranked.select("doc_id", "n", F.posexplode(prefix).alias("at", "s")).filter("s.count > 1").select("doc_id", "n", "at", "s.shingle")
+    first = stored(first, "prefixes")
+    x, y = first.alias("x"), first.alias("y")
+    sizes = F.col("x.n"), F.col("y.n")
+    needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
+    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) >= needed)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & fits)
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full shingle sets have a Jaccard similarity of ``similarity`` or more."""
     percent = round(100 * similarity)
@@ -168,14 +202,13 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     links = stored(confirm(pairs, texts, similarity), "links")
     groups = connected(links.unionByName(twins))
     if not large.isEmpty():
-        # exact rest: in nodes that never became small, documents outside the centre's group meet all others of the node
-        placed = large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-        main = placed.groupBy("node", "root").count().groupBy("node").agg(F.max(F.struct("count", "root")).alias("main"))
-        placed = stored(placed.join(main, "node"), "placed")
-        outside = placed.filter("root <> main.root").alias("x")
-        more = outside.join(placed.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.root") != F.col("y.root")) & _likely("x", "y", similarity))
-        more = more.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
-        more = stored(more.join(pairs, ["a", "b"], "left_anti"), "rest")
+        placed = stored(large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("node", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed")
+        mixed_nodes = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("node")
+        open_ids = placed.join(mixed_nodes, "node", "left_semi").select("doc_id", "root").distinct()
+        more = rarest_shared(texts.join(open_ids, "doc_id", "left_semi"), similarity)
+        # links within a group would add nothing
+        more = more.join(open_ids.toDF("a", "root_a"), "a").join(open_ids.toDF("b", "root_b"), "b").filter("root_a <> root_b").select("a", "b")
+        more = stored(more, "rest")
         if not more.isEmpty():
             links = links.unionByName(confirm(more, texts, similarity))
             groups = connected(links.unionByName(twins))
