@@ -1,8 +1,8 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
 A line is the set of its words, ordered from the rarest on.  Two sets can only
-be similar if they share a word among their first few, if their sizes are close
-enough, and if enough words follow the shared one in both.  What passes is
+be similar if they share some words among their first few, if their sizes are
+close enough, and if enough words follow the shared ones in both.  What passes is
 confirmed by the Jaccard similarity of the full sets.  Of similar lines, the
 later ones go.
 """
@@ -75,6 +75,8 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     texts = _keyed(docs)
     ranks = word_ranks(docs)
     percent = round(100 * similarity)
+    # sets of one or two words are never similar above two thirds unless they are equal
+    shared = 3 if percent > 66 else 1
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +91,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 if len(full):
                     keys[0, full] = np.add.reduceat(mixed(values), first[full])
                     keys[1, full] = np.add.reduceat(mixed(values ^ np.uint64(0x5DEECE66D)), first[full])
-                prefix = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
+                prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + shared)
                 rare = values[np.arange(len(values)) - np.repeat(first, sizes) < np.repeat(prefix, sizes)]
                 own = batch.select(["id", "text_hash"]).take(pa.array(owner))
                 bounds = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
@@ -117,8 +119,8 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             for x, y in zip(batch.column("words_x"), batch.column("words_y")):
                 both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
                 both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+                common = int((both[1:] == both[:-1]).sum())
+                keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["xa", "xb", "ya", "yb"]).filter(pa.array(keep, pa.bool_()))
 
     key, place = ["set_a", "set_b"], F.struct("id", "text_hash", "line")
@@ -129,10 +131,11 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     x, y = tokens.alias("x"), tokens.alias("y")
     sizes = F.col("x.n"), F.col("y.n")
     needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
-    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) >= needed)
+    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
     ordered = (F.col("x.set_a") < F.col("y.set_a")) | ((F.col("x.set_a") == F.col("y.set_a")) & (F.col("x.set_b") < F.col("y.set_b")))
-    pairs = x.join(y, (F.col("x.token") == F.col("y.token")) & ordered & fits)
-    pairs = stored(pairs.select(F.col("x.set_a").alias("xa"), F.col("x.set_b").alias("xb"), F.col("y.set_a").alias("ya"), F.col("y.set_b").alias("yb")).distinct(), "pairs")
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & ordered & fits)
+    sides = [F.col("x.set_a").alias("xa"), F.col("x.set_b").alias("xb"), F.col("y.set_a").alias("ya"), F.col("y.set_b").alias("yb")]
+    pairs = stored(met.groupBy(*sides).count().filter(F.col("count") >= shared).drop("count"), "pairs")
 
     ends = pairs.selectExpr("xa set_a", "xb set_b").union(pairs.select("ya", "yb")).distinct()
     wanted = firsts.join(ends, key).groupBy("first.id", "first.text_hash").agg(F.collect_list(F.struct("first.line", *key)).alias("wanted"))

@@ -170,10 +170,13 @@ class Pieces:
             long = [self.encode_stretch(s) for s in written[short:]]
             ids = np.concatenate([ids, np.fromiter(chain.from_iterable(long), np.int32)])
             sizes = np.concatenate([sizes, np.fromiter(map(len, long), np.int64)])
-        theirs = np.array(self.library.encode("\n" + "\n".join(stretches)), np.int32)
-        ends = np.append(np.flatnonzero(theirs == self.line_end), len(theirs))
-        if not (np.array_equal(np.diff(ends) - 1, sizes) and np.array_equal(theirs[theirs != self.line_end][1:], ids)):
-            ids, sizes = theirs[theirs != self.line_end][1:], np.diff(ends) - 1
+        # the library is fastest with short texts
+        parts = ["\n" + "\n".join(stretches[a : a + 32]) for a in range(0, len(stretches), 32)]
+        theirs = np.fromiter(chain.from_iterable(x[1:] for x in self.library.encode(parts, num_threads=1)), np.int32)
+        line_ends = theirs == self.line_end
+        known, known_sizes = theirs[~line_ends], np.diff(np.flatnonzero(line_ends), append=len(theirs)) - 1
+        if not (np.array_equal(known_sizes, sizes) and np.array_equal(known, ids)):
+            ids, sizes = known, known_sizes
         data, bounds = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
         self.known.update(zip(stretches, map(data.__getitem__, map(slice, [0, *bounds], bounds))))
 
