@@ -44,38 +44,54 @@ def share_via_28(part: Column, whole: Column) -> Column:
     Differs from :func:`exact_share` only when the exact quotient lies less
     than 0.5e-28 below a half unit of the 18th decimal, where the first
     rounding lifts it onto the half unit.  The remainder of the 18-decimal
-    quotient, ``|part| - |share| * |whole|``, is computed exactly and compared
-    with ``|whole| * (0.5e-18 - 0.5e-28)``; when it reaches it, the share moves
-    one unit away from zero.  Supports |part| < 1e16, |whole| < 1e15 and
-    |share| < 100; outside those the plain 18-decimal share is returned.
+    quotient, ``|part| - |share| * |whole|``, is computed exactly (the share's
+    whole part and its fraction are multiplied apart) and compared with
+    ``|whole| * (0.5e-18 - 0.5e-28)``; when it reaches it, the share moves one
+    unit away from zero.  Supports |part| < 1e18 and |whole| < 1e15.
     """
     share = exact_share(part, whole)
-    a = F.abs(part)
-    t = F.abs(whole)
-    in_range = (a < F.lit(10**16)) & (t < F.lit(10**15)) & (F.abs(share) < F.lit(100))
-    product = F.abs(share).cast(DecimalType(20, 18)) * t.cast(DecimalType(17, 2))
-    remainder = a.cast(DecimalType(18, 2)) - product.cast(DecimalType(36, 20))
-    threshold = t.cast(DecimalType(17, 2)) * dec("0.00000000000000000049999999995", 29, 29)
-    lifts = in_range & (remainder >= threshold)
+    t = F.abs(whole).cast(DecimalType(17, 2))
+    ones, fraction = _parts(share, 18)
+    left = (F.abs(part).cast(DecimalType(20, 2)) - (ones * t).cast(DecimalType(20, 2))).cast(DecimalType(18, 2))
+    remainder = left - (fraction * t)
+    threshold = t * dec("0.00000000000000000049999999995", 29, 29)
     unit = F.when(share < 0, dec("-0.000000000000000001", 18, 18)).otherwise(
         dec("0.000000000000000001", 18, 18)
     )
     lifted = (share.cast(DecimalType(36, 18)) + unit).cast(DecimalType(38, 18))
-    return F.when(lifts, lifted).otherwise(share)
+    return F.when(remainder >= threshold, lifted).otherwise(share)
 
 
-def spread(amount: Column, share: Column, scale: int) -> Column:
-    """amount * share rounded half away from zero to ``scale`` decimals.
+def _parts(value: Column, scale: int) -> tuple[Column, Column]:
+    """|value| as its whole part and its fraction of ``scale`` decimals."""
+    size = F.abs(value).cast(DecimalType(18 + scale, scale))
+    ones = F.floor(size).cast(DecimalType(18, 0))
+    return ones, (size - ones).cast(DecimalType(scale, scale))
+
 
-    ``amount`` carries up to 6 decimals and ``share`` 18.  For |amount| < 1e12
-    and |share| < 100 the product is formed at scale 23 (24 is exact, 23 can
-    only differ on a 1e-23 window around a rounding edge); larger operands use
-    a scale-13 product.  Returns decimal(38, scale).
+def exact_product(amount: Column, share: Column, scale: int) -> Column:
+    """amount * share rounded once, half away from zero, to ``scale`` decimals, as decimal(38, scale).
+
+    ``amount`` has up to 6 decimals and ``share`` 18; both may have 18 digits
+    before the point.  A product of 24 decimals next to many whole digits does
+    not fit Spark's 38, so whole parts and fractions are multiplied apart, each
+    exactly, and only the sum of the fractions is rounded.
     """
-    near = amount.cast(DecimalType(18, 6)) * share.cast(DecimalType(20, 18))
-    wide = amount.cast(DecimalType(24, 6)) * share.cast(DecimalType(24, 18))
-    fits = (F.abs(amount) < F.lit(10**12)) & (F.abs(share) < F.lit(100))
-    return F.when(fits, half_up(near, scale)).otherwise(half_up(wide, scale))
+    a, b = _parts(amount, 6)
+    s, t = _parts(share, 18)
+    # each term is exact: scales 0, 18, 6 and 24
+    terms = [(a * t).cast(DecimalType(36, 18)), (b * s).cast(DecimalType(24, 6))]
+    wholes = [F.floor(x).cast(DecimalType(18, 0)) for x in terms]
+    fractions = [(x - w).cast(DecimalType(24, 24)) for x, w in zip(terms, wholes)]
+    fraction = (fractions[0] + fractions[1] + (b * t).cast(DecimalType(24, 24))).cast(DecimalType(26, 24))
+    whole = ((a * s).cast(DecimalType(35, 0)) + wholes[0] + wholes[1]).cast(DecimalType(36 - scale, 0))
+    size = (whole + half_up(fraction, scale, scale + 2)).cast(DecimalType(38, scale))
+    return F.when((amount < 0) != (share < 0), -size).otherwise(size)
+
+
+def spread(amount: Column, share: Column, scale: int) -> Column:
+    """amount * share rounded half away from zero to ``scale`` decimals, exactly (see :func:`exact_product`)."""
+    return spread_fast(amount, share, narrow_amount(amount), narrow_share(share), scale)
 
 
 def narrow_share(share: Column) -> Column:
@@ -84,32 +100,26 @@ def narrow_share(share: Column) -> Column:
 
 
 def narrow_amount(amount: Column) -> Column:
-    """``amount`` as decimal(18,6) when |amount| < 1e12, else null: the fast operand of :func:`spread_fast`."""
-    return F.when(F.abs(amount) < F.lit(10**12), amount.cast(DecimalType(18, 6)))
+    """``amount`` as decimal(17,6) when |amount| < 1e11, else null: the fast operand of :func:`spread_fast`."""
+    return F.when(F.abs(amount) < F.lit(10**11), amount.cast(DecimalType(17, 6)))
 
 
 def spread_fast(amount: Column, share: Column, narrow_a: Column, narrow_s: Column, scale: int) -> Column:
-    """:func:`spread` with the operands' narrowed forms computed once per account and per line.
+    """:func:`exact_product` with the operands' narrowed forms computed once per account and per line.
 
-    The accounts x lines product is the hottest expression of an allocation;
-    casting and range-checking each operand where it has few rows leaves one
-    multiplication and one rounding per product row.
+    The accounts x lines product is the hottest expression of an allocation.
+    Narrow operands have a product of exactly 38 digits, so one multiplication
+    gives the same result as the general form.
     """
     near = half_up(narrow_a * narrow_s, scale)
-    wide = half_up(amount.cast(DecimalType(24, 6)) * share.cast(DecimalType(24, 18)), scale)
-    return F.when(narrow_a.isNotNull() & narrow_s.isNotNull(), near).otherwise(wide)
+    return F.when(narrow_a.isNotNull() & narrow_s.isNotNull(), near).otherwise(exact_product(amount, share, scale))
 
 
 def spread_cents(amount: Column, share: Column, scale: int) -> Column:
-    """amount (2 decimals) * share (18 decimals) rounded to ``scale`` decimals.
-
-    Exact (scale-20 product) for |amount| < 1e15 and |share| < 100; wider
-    operands use a scale-13 product.  Returns decimal(38, scale).
-    """
+    """amount (2 decimals) * share (18 decimals) rounded to ``scale`` decimals, exactly."""
     near = amount.cast(DecimalType(17, 2)) * share.cast(DecimalType(20, 18))
-    wide = amount.cast(DecimalType(20, 2)) * share.cast(DecimalType(24, 18))
     fits = (F.abs(amount) < F.lit(10**15)) & (F.abs(share) < F.lit(100))
-    return F.when(fits, half_up(near, scale)).otherwise(half_up(wide, scale))
+    return F.when(fits, half_up(near, scale)).otherwise(exact_product(amount, share, scale))
 
 
 def zero(precision: int, scale: int) -> Column:

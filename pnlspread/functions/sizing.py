@@ -1,11 +1,11 @@
-"""Broadcast only sides whose size has been checked.
+"""Broadcast only sides whose size has been measured.
 
 Class-level tables (one row per pool, line or dataset) are tiny next to the
 account rows they are joined to, and broadcasting them keeps the large side
 where it is: no shuffle, and no task owning a hot class.  Their size still
-grows with the number of datasets, so each is measured first; beyond the
-bound the join is left to Spark, whose adaptive execution splits skewed
-partitions of the large side.
+grows with the number of datasets, so each is cached and its bytes are read
+off the cache.  A larger side is left to Spark, whose adaptive execution splits
+skewed partitions; the result is the same either way.
 """
 
 from __future__ import annotations
@@ -13,16 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound of a broadcast side; class and line tables are a few columns wide.
-DEFAULT_MAX_ROWS = 2_000_000
+# Bytes of a broadcast side; every executor holds one copy.
+MAX_BYTES = 256 << 20
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The side is persisted so the size check and the join read it once.
-    """
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """``df`` cached, and broadcast when the cached rows take at most ``max_bytes``."""
     df = df.persist()
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    df.count()
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(df) if size <= max_bytes else df

@@ -37,7 +37,7 @@ def combined_pl(spark: SparkSession, root: str) -> DataFrame:
     return cb.combined_pl(_detail(spark, root))
 
 
-def detail_ledgers(inputs: Inputs, max_values: int = cb.MAX_PIVOT_LEDGERS) -> list[str]:
+def detail_ledgers(inputs: Inputs) -> list[str]:
     """The ledgers Combined Detail will hold, read off the PL lines and class names.
 
     A Master line reaches the detail when its class matches a pool of the
@@ -54,11 +54,8 @@ def detail_ledgers(inputs: Inputs, max_values: int = cb.MAX_PIVOT_LEDGERS) -> li
         .where(F.col("LedgerAccount") != F.lit(SENTINEL_LEDGER))
         .select("LedgerAccount")
         .distinct()
-        .limit(max_values + 1)
         .collect()
     )
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} ledger accounts to pivot")
     return sorted(r[0] for r in found)
 
 

@@ -68,3 +68,17 @@ def test_spread_cents_matches_decimal(spark):
     got = [r[0] for r in df.select(spread_cents(F.col("a"), F.col("e"), 12)).collect()]
     for (a, e), g in zip(rows, got):
         assert g == q(a * e, 12)
+
+
+def test_products_are_exact_for_any_size(spark):
+    """Classes whose capital nearly nets out have shares in the thousands; large amounts occur too."""
+    quantum = {2: Decimal("0.01"), 12: Decimal("1e-12")}
+    shares = ["5882.352941176470588235", "-5882.352941176470588235", "99.999999999999999999", "0.333333333333333333", "123456789012.000000000000000001"]
+    amounts = ["-61.39", "0.17", "361102.642353", "99999999999.999999", "100000000000.000001", "-123456789012345.675", "0.000001"]
+    cases = [(Decimal(a), Decimal(s)) for a in amounts for s in shares if abs(Decimal(a) * Decimal(s)) < 10**24]
+    df = spark.createDataFrame(cases, "a decimal(24,6), s decimal(38,18)")
+    for scale, unit in quantum.items():
+        got = df.select("a", "s", spread(F.col("a"), F.col("s"), scale)).collect()
+        assert all(r[2] == (r[0] * r[1]).quantize(unit, ROUND_HALF_UP) for r in got)
+    got = df.where("a = round(a, 2)").select("a", "s", spread_cents(F.col("a"), F.col("s"), 12)).collect()
+    assert got and all(r[2] == (r[0] * r[1]).quantize(quantum[12], ROUND_HALF_UP) for r in got)
