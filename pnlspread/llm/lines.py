@@ -5,6 +5,10 @@ be similar if they share some words among their first few, if their sizes are
 close enough, and if enough words follow the shared ones in both.  What passes is
 confirmed by the Jaccard similarity of the full sets.  Of similar lines, the
 later ones go.
+
+One earlier partner is enough for a line to go.  So each line first meets only
+the earliest line of each of its rare words, and the full join takes up those
+that this leaves open: a large group of similar lines is never paired off.
 """
 
 from __future__ import annotations
@@ -106,12 +110,12 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
             for i, j in blocks(starts):
                 words, counts, lines = line_words(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
                 ends, first = np.cumsum(counts), np.cumsum(lines) - lines
-                rows = []
-                for k, wanted in enumerate(batch.column("wanted").slice(i, j - i).to_pylist()):
-                    for w in wanted:
-                        line = first[k] + w["line"]
-                        rows.append((w["set_a"], w["set_b"], np.unique(words[ends[line] - counts[line] : ends[line]]).tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["set_a", "set_b", "words"])
+                wanted = batch.column("wanted").slice(i, j - i)
+                number = wanted.flatten().to_numpy()
+                owner = np.repeat(np.arange(j - i), wanted.value_lengths().to_numpy())
+                own = batch.select(["id", "text_hash"]).take(pa.array(owner + i))
+                sets = [np.unique(words[ends[k] - counts[k] : ends[k]]).tobytes() for k in first[owner] + number]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(number), pa.array(sets, pa.binary())], ["id", "text_hash", "line", "words"])
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,33 +125,45 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["xa", "xb", "ya", "yb"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["id", "text_hash", "line"]).filter(pa.array(keep, pa.bool_()))
+
+    def repeats(pairs: DataFrame) -> DataFrame:
+        """The ``later`` lines of those pairs whose full sets are similar."""
+        pairs = stored(pairs, "pairs")
+        ends = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
+        wanted = ends.groupBy("place.id", "place.text_hash").agg(F.collect_list("place.line").alias("wanted"))
+        found = texts.dropDuplicates(["id", "text_hash"]).join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted")
+        words = stored(found.mapInArrow(spelled, "id long, text_hash long, line int, words binary").select(place.alias("place"), "words"), "words")
+        sides = pairs.join(words.toDF("earlier", "words_x"), "earlier").join(words.toDF("later", "words_y"), "later")
+        return sides.select("later.*", "words_x", "words_y").mapInArrow(confirmed, "id long, text_hash long, line int").select(place.alias("later")).distinct()
+
+    def meeting(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Pairs of lines with enough rare words in common that can be similar, and how many those words are."""
+        x, y = earlier.alias("x"), later.alias("y")
+        sizes = F.col("x.n"), F.col("y.n")
+        needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
+        fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
+        met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place")) & fits)
+        return met.groupBy(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).count().filter(F.col("count") >= shared)
 
     key, place = ["set_a", "set_b"], F.struct("id", "text_hash", "line")
     lines = stored(texts.mapInArrow(listed, LINES), "lines")
     firsts = stored(lines.filter("n > 0").groupBy(*key).agg(F.min(place).alias("first")), "firsts")
     sets = lines.join(firsts.select(*key, "first.*"), [*key, "id", "text_hash", "line"]).dropDuplicates(key)
-    tokens = sets.select(*key, "n", F.posexplode("rare").alias("at", "token"))
-    x, y = tokens.alias("x"), tokens.alias("y")
-    sizes = F.col("x.n"), F.col("y.n")
-    needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
-    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
-    ordered = (F.col("x.set_a") < F.col("y.set_a")) | ((F.col("x.set_a") == F.col("y.set_a")) & (F.col("x.set_b") < F.col("y.set_b")))
-    met = x.join(y, (F.col("x.token") == F.col("y.token")) & ordered & fits)
-    sides = [F.col("x.set_a").alias("xa"), F.col("x.set_b").alias("xb"), F.col("y.set_a").alias("ya"), F.col("y.set_b").alias("yb")]
-    pairs = stored(met.groupBy(*sides).count().filter(F.col("count") >= shared).drop("count"), "pairs")
-
-    ends = pairs.selectExpr("xa set_a", "xb set_b").union(pairs.select("ya", "yb")).distinct()
-    wanted = firsts.join(ends, key).groupBy("first.id", "first.text_hash").agg(F.collect_list(F.struct("first.line", *key)).alias("wanted"))
-    words = stored(texts.join(wanted, ["id", "text_hash"]).select("text", "wanted").mapInArrow(spelled, "set_a long, set_b long, words binary").dropDuplicates(key), "words")
-    sides = pairs.join(words.toDF("xa", "xb", "words_x"), ["xa", "xb"]).join(words.toDF("ya", "yb", "words_y"), ["ya", "yb"])
-    links = stored(sides.select("xa", "xb", "ya", "yb", "words_x", "words_y").mapInArrow(confirmed, "xa long, xb long, ya long, yb long"), "links")
-
-    both = links.toDF("a", "b", *key).unionByName(links.toDF(*key, "a", "b"))
-    earlier = both.join(firsts, key).groupBy(F.col("a").alias("set_a"), F.col("b").alias("set_b")).agg(F.min("first").alias("other"))
-    earliest = firsts.join(earlier, key, "left").select(*key, F.least("first", F.coalesce("other", "first")).alias("earliest"))
-    judged = lines.drop("rare").join(earliest, key, "left").withColumn("gone", (F.col("n") > 0) & (F.col("earliest") < place))
-    return judged.groupBy("id", "text_hash").agg((F.max("line") + 1).alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("gone"), F.col("line")))).alias("removed"))
+    tokens = stored(sets.select(place.alias("place"), "n", F.posexplode("rare").alias("at", "token")), "tokens")
+
+    # most lines of a large group repeat the first line that has their rare words; one comparison each settles them
+    heads = tokens.groupBy("token").agg(F.min(F.struct("place", "n", "at")).alias("head")).select("token", "head.*")
+    nearest = meeting(heads, tokens).groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+    settled = stored(repeats(nearest), "settled")
+    # only lines that are still open need all their partners, among which settled lines count too
+    rest = tokens.join(settled, tokens["place"] == settled["later"], "left_anti")
+    gone = settled.unionByName(repeats(meeting(tokens, rest).drop("count")))
+
+    judged = firsts.join(gone.select(F.col("later").alias("first"), F.lit(True).alias("repeats")), "first", "left")
+    judged = lines.drop("rare").join(judged, key, "left")
+    removed = (F.col("n") > 0) & (F.col("repeats").isNotNull() | (F.col("first") < place))
+    return judged.groupBy("id", "text_hash").agg((F.max("line") + 1).alias("n_lines"), F.array_sort(F.collect_set(F.when(removed, F.col("line")))).alias("removed"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
