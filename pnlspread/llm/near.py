@@ -116,12 +116,12 @@ def chosen_paths(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFra
     return pairs.distinct(), large.select("node", *keep)
 
 
-def rarest_shared(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (``a`` < ``b``) of ``texts`` that can be ``similarity`` alike, by the prefix filter.
+def rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """The first few shingles of each document, ordered from the rarest on, as far as others have them too.
 
-    With each document's shingles ordered from the rarest on, two similar ones
-    share a shingle among their first few, and have enough left behind it.
-    Copies differ by edits that hardly any other copy has, so few pairs pass.
+    Two documents that are ``similarity`` alike share one of these, and have
+    enough shingles left behind it.  Columns: ``doc_id``, ``n`` (size of the
+    set), ``at`` (place in the order), ``shingle``.
     """
     percent = round(100 * similarity)
 
@@ -139,13 +139,28 @@ def rarest_shared(texts: DataFrame, similarity: float) -> DataFrame:
     common = rows.groupBy("shingle").count().filter("count > 1")
     ranked = rows.join(common, "shingle", "left").groupBy("doc_id", "n").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "shingle"))).alias("all"))
     prefix = F.slice("all", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1).cast("int"))
-    first = ranked.select("doc_id", "n", F.posexplode(prefix).alias("at", "s")).filter("s.count > 1").select("doc_id", "n", "at", "s.shingle")
-    first = stored(first, "prefixes")
-    x, y = first.alias("x"), first.alias("y")
+    return ranked.select("doc_id", "n", F.posexplode(prefix).alias("at", "s")).filter("s.count > 1").select("doc_id", "n", "at", "s.shingle")
+
+
+def _can_be_similar(similarity: float) -> Column:
+    """Whether ``x`` and ``y``, of different groups, can be similar given that they share the shingle at hand."""
+    percent = round(100 * similarity)
     sizes = F.col("x.n"), F.col("y.n")
     needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
     fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) >= needed)
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & fits)
+    return (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.root") != F.col("y.root")) & fits
+
+
+def nearest_shared(rare: DataFrame, similarity: float) -> DataFrame:
+    """For each document, the one pair (``a`` < ``b``) with which it shares most among the first documents of its rare shingles."""
+    firsts = rare.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at", "root")).alias("first")).select("shingle", "first.*")
+    met = firsts.alias("x").join(rare.alias("y"), _can_be_similar(similarity)).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).count()
+    return met.groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b")
+
+
+def rarest_shared(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (``a`` < ``b``) of different groups (``root``) that can be ``similarity`` alike, by the prefix filter."""
+    pairs = rare.alias("x").join(rare.alias("y"), _can_be_similar(similarity))
     return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
@@ -204,14 +219,15 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     if not large.isEmpty():
         placed = stored(large.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("node", "doc_id", F.coalesce("root", "doc_id").alias("root")), "placed")
         mixed_nodes = placed.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("node")
-        open_ids = placed.join(mixed_nodes, "node", "left_semi").select("doc_id", "root").distinct()
-        more = rarest_shared(texts.join(open_ids, "doc_id", "left_semi"), similarity)
-        # links within a group would add nothing
-        more = more.join(open_ids.toDF("a", "root_a"), "a").join(open_ids.toDF("b", "root_b"), "b").filter("root_a <> root_b").select("a", "b")
-        more = stored(more, "rest")
-        if not more.isEmpty():
-            links = links.unionByName(confirm(more, texts, similarity))
-            groups = connected(links.unionByName(twins))
+        open_ids = stored(placed.join(mixed_nodes, "node", "left_semi").select("doc_id").distinct(), "open")
+        rare = stored(rare_shingles(texts.join(open_ids, "doc_id", "left_semi"), similarity), "prefixes")
+        # one comparison each brings most documents into their group; links within a group would add nothing
+        for matched in (nearest_shared, rarest_shared):
+            roots = open_ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
+            more = stored(matched(stored(rare.join(roots, "doc_id"), "rooted"), similarity), "rest")
+            if more.isEmpty():
+                break
+            groups = connected(groups.toDF("a", "b").unionByName(confirm(more, texts, similarity)))
     groups = groups.withColumnRenamed("id", "first").withColumnRenamed("root", "reached")
     component = F.coalesce("reached", "first", "doc_id")
     placed = rows.select("doc_id", *key).join(firsts, key, "left").join(groups, "first", "left")

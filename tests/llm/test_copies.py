@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from pnlspread.llm import exact, lines, near, suffixes
 
 A_TO_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -70,7 +72,8 @@ def test_near_copies(docs, rows):
 def test_rarest_shared_misses_no_pair(spark, rows):
     sets = {r[0]: shingles(r[1]) for r in rows}
     similar = {(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
-    found = near.rarest_shared(spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string"), 0.75)
+    texts = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    found = near.rarest_shared(near.rare_shingles(texts, 0.75).withColumn("root", F.col("doc_id")), 0.75)
     assert similar <= {tuple(r) for r in found.collect()}
 
 
