@@ -111,11 +111,10 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 words, counts, lines = line_words(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
                 ends, first = np.cumsum(counts), np.cumsum(lines) - lines
                 wanted = batch.column("wanted").slice(i, j - i)
-                number = wanted.flatten().to_numpy()
+                line, number = wanted.flatten().flatten()
                 owner = np.repeat(np.arange(j - i), wanted.value_lengths().to_numpy())
-                own = batch.select(["id", "text_hash"]).take(pa.array(owner + i))
-                sets = [np.unique(words[ends[k] - counts[k] : ends[k]]).tobytes() for k in first[owner] + number]
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(number), pa.array(sets, pa.binary())], ["id", "text_hash", "line", "words"])
+                sets = [np.unique(words[ends[k] - counts[k] : ends[k]]).tobytes() for k in first[owner] + line.to_numpy()]
+                yield pa.RecordBatch.from_arrays([number, pa.array(sets, pa.binary())], ["number", "words"])
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,44 +124,43 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["id", "text_hash", "line"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["later"]).filter(pa.array(keep, pa.bool_()))
 
     def repeats(pairs: DataFrame) -> DataFrame:
         """The ``later`` lines of those pairs whose full sets are similar."""
         pairs = stored(pairs, "pairs")
-        ends = pairs.select(F.explode(F.array("earlier", "later")).alias("place")).distinct()
-        wanted = ends.groupBy("place.id", "place.text_hash").agg(F.collect_list("place.line").alias("wanted"))
-        found = texts.dropDuplicates(["id", "text_hash"]).join(wanted, ["id", "text_hash"]).select("id", "text_hash", "text", "wanted")
-        words = stored(found.mapInArrow(spelled, "id long, text_hash long, line int, words binary").select(place.alias("place"), "words"), "words")
+        ends = pairs.select(F.explode(F.array("earlier", "later")).alias("number")).distinct()
+        wanted = sets.join(ends, "number").groupBy("id", "text_hash").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
+        found = texts.join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]).select("text", "wanted")
+        words = stored(found.mapInArrow(spelled, "number long, words binary"), "words")
         sides = pairs.join(words.toDF("earlier", "words_x"), "earlier").join(words.toDF("later", "words_y"), "later")
-        return sides.select("later.*", "words_x", "words_y").mapInArrow(confirmed, "id long, text_hash long, line int").select(place.alias("later")).distinct()
-
-    def meeting(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        """Pairs of lines with enough rare words in common that can be similar, and how many those words are."""
-        x, y = earlier.alias("x"), later.alias("y")
-        sizes = F.col("x.n"), F.col("y.n")
-        needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
-        fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
-        met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.place") < F.col("y.place")) & fits)
-        return met.groupBy(F.col("x.place").alias("earlier"), F.col("y.place").alias("later")).count().filter(F.col("count") >= shared)
-
-    key, place = ["set_a", "set_b"], F.struct("id", "text_hash", "line")
+        return sides.select("later", "words_x", "words_y").mapInArrow(confirmed, "later long").distinct()
+
+    key, place = ["set_a", "set_b"], ["id", "text_hash", "line"]
     lines = stored(texts.mapInArrow(listed, LINES), "lines")
-    firsts = stored(lines.filter("n > 0").groupBy(*key).agg(F.min(place).alias("first")), "firsts")
-    sets = lines.join(firsts.select(*key, "first.*"), [*key, "id", "text_hash", "line"]).dropDuplicates(key)
-    tokens = stored(sets.select(place.alias("place"), "n", F.posexplode("rare").alias("at", "token")), "tokens")
+    # the first line of each set stands for all; numbers rise in the order of lines
+    firsts = lines.filter("n > 0").groupBy(*key).agg(F.min(F.struct(*place, "n", "rare")).alias("first")).select(*key, "first.*")
+    sets = stored(firsts.orderBy(*place).withColumn("number", F.monotonically_increasing_id()), "sets")
+    tokens = sets.select("number", "n", F.posexplode("rare").alias("at", "token"))
+    heads = tokens.groupBy("token").agg(F.min("number").alias("head"), F.count("*").alias("lines")).filter("lines > 1").drop("lines")
+    tokens = stored(tokens.join(heads, "token"), "tokens")
 
     # most lines of a large group repeat the first line that has their rare words; one comparison each settles them
-    heads = tokens.groupBy("token").agg(F.min(F.struct("place", "n", "at")).alias("head")).select("token", "head.*")
-    nearest = meeting(heads, tokens).groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+    met = tokens.filter("head < number").groupBy(F.col("number").alias("later"), F.col("head").alias("earlier")).count()
+    nearest = met.filter(F.col("count") >= shared).groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
     settled = stored(repeats(nearest), "settled")
     # only lines that are still open need all their partners, among which settled lines count too
-    rest = tokens.join(settled, tokens["place"] == settled["later"], "left_anti")
-    gone = settled.unionByName(repeats(meeting(tokens, rest).drop("count")))
-
-    judged = firsts.join(gone.select(F.col("later").alias("first"), F.lit(True).alias("repeats")), "first", "left")
+    rest = tokens.join(settled, tokens["number"] == settled["later"], "left_anti")
+    x, y, sizes = tokens.alias("x"), rest.alias("y"), (F.col("x.n"), F.col("y.n"))
+    needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
+    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.number") < F.col("y.number")) & fits)
+    pairs = met.groupBy(F.col("x.number").alias("earlier"), F.col("y.number").alias("later")).count().filter(F.col("count") >= shared)
+    gone = settled.unionByName(repeats(pairs.drop("count")))
+
+    judged = sets.select(*key, "number", F.struct(*place).alias("first")).join(gone.select(F.col("later").alias("number"), F.lit(True).alias("repeats")), "number", "left")
     judged = lines.drop("rare").join(judged, key, "left")
-    removed = (F.col("n") > 0) & (F.col("repeats").isNotNull() | (F.col("first") < place))
+    removed = (F.col("n") > 0) & (F.col("repeats").isNotNull() | (F.col("first") < F.struct(*place)))
     return judged.groupBy("id", "text_hash").agg((F.max("line") + 1).alias("n_lines"), F.array_sort(F.collect_set(F.when(removed, F.col("line")))).alias("removed"))
 
 
