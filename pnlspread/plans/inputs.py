@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pnlspread import schemas
 from pnlspread.functions.sizing import sized_broadcast
+from pnlspread.functions.text import fund_key
 from pnlspread.schemas import DATASET, PL_SHEET, TRANCHE_SHEET
 from pnlspread.sources.sheets import clean_pl, rows_of_uploads, usable_tranche
 from pnlspread.sources.tables import Tables
@@ -18,10 +19,14 @@ from pnlspread.sources.uploads import current_uploads
 
 @dataclass
 class Inputs:
-    """Current clean sheets of every dataset under ``root``."""
+    """Current clean sheets of every dataset under ``root``.
+
+    With ``requested_only``, only datasets that a report request names count as ready.
+    """
 
     spark: SparkSession
     root: str
+    requested_only: bool = False
 
     @cached_property
     def tables(self) -> Tables:
@@ -54,6 +59,9 @@ class Inputs:
     def ready(self) -> DataFrame:
         """Datasets with both a current TrancheData and a current PL upload, broadcast-ready."""
         both = self.current.groupBy(*DATASET).agg(F.count_distinct("sheet").alias("_sheets"))
+        if self.requested_only:
+            wanted = self.tables.report_requests().select("owner", fund_key(F.col("fund")).alias("fund"))
+            both = both.join(wanted, DATASET, "left_semi")
         return sized_broadcast(both.where(F.col("_sheets") == 2).select(*DATASET))
 
     @cached_property

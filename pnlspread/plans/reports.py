@@ -107,20 +107,20 @@ def filter_options_ledgers(spark: SparkSession, root: str) -> DataFrame:
 
 def report_filter_detail(spark: SparkSession, root: str) -> DataFrame:
     """Combined Detail requests served: rows within each request's choices."""
-    inputs = Inputs(spark, root)
-    return rp.detail_for_requests(_detail(spark, root), inputs.tables.report_requests())
+    inputs = Inputs(spark, root, requested_only=True)
+    return rp.detail_for_requests(combined_from_wide(three_wide(inputs).wide, "alloc", keep_sentinel=False), inputs.tables.report_requests())
 
 
 def report_filter_class(spark: SparkSession, root: str) -> DataFrame:
     """Combined Summary requests served: account totals within each request's classes."""
-    inputs = Inputs(spark, root)
-    summary = cb.combined_summary(_detail(spark, root))
+    inputs = Inputs(spark, root, requested_only=True)
+    summary = cb.combined_summary(combined_from_wide(three_wide(inputs).wide, "alloc", keep_sentinel=False))
     return rp.summary_for_requests(summary, inputs.tables.report_requests())
 
 
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every queued report request answered in long form (request, row keys, measure, value)."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, requested_only=True)
     wide = three_wide(inputs).wide.persist()
     detail = combined_from_wide(wide, "alloc", keep_sentinel=False)
     actual = combined_from_wide(wide, "actual", keep_sentinel=True)

@@ -10,14 +10,20 @@ writes the same partitions again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace the ``partition_by`` partitions present in ``df`` at ``path`` (Parquet)."""
+    """Replace the ``partition_by`` partitions present in ``df`` at ``path`` (Parquet).
+
+    Rows are gathered by partition first, which keeps files few; adaptive
+    execution splits partitions that are too large for one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -37,9 +43,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], schema)
 
 
-def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """CSV with a header row, UTF-8, no index column; one folder per partition value."""
-    writer = df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.csv(path)
+def write_csv(df: DataFrame, path: str, partition_by: list[str], order: list[str]) -> None:
+    """CSV files with a header row, UTF-8, no index column, one folder per partition value; rows in ``order``."""
+    ordered = df.orderBy(*partition_by, *order)
+    writer = ordered.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).csv(path)
+
+
+def write_csv_header(df: DataFrame, path: str) -> None:
+    """A CSV folder at ``path`` that holds the header row of ``df`` and nothing else."""
+    empty = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
+    empty.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
+def written_values(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The whole-number values of partition ``column`` that have files under ``path``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+    value = F.regexp_extract("path", f"{column}=(-?[0-9]+)", 1)
+    return files.select(value.alias(column)).where(F.col(column) != "").select(F.col(column).cast("bigint")).distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pnlspread.operators import combined as cb
 from pnlspread.operators import reports as rp
-from pnlspread.operators.runs import RUN_COLUMNS
+from pnlspread.operators import history as hs
+from pnlspread.operators.runs import RUN_COLUMNS, allocate_requests
 from pnlspread.plans import allocation, jobs, serving
 from pnlspread.plans.inputs import Inputs
 from tests.conftest import data_dir, spark_rows
@@ -49,7 +51,10 @@ def test_serving_run_requests_survives_restarts(spark, scratch_dir):
     spark.read.parquet(f"{out}/results").write.partitionBy("request_id").parquet(f"{again}/results")
     assert jobs.serve_run_requests(spark, root, again) == first
     assert spark_rows(jobs.read_served_requests(spark, again)) == rows
-    want = spark_rows(serving.run_requested_allocations(spark, root))
+    tables = Inputs(spark, root).tables
+    asof = hs.uploads_asof(tables.run_requests(), Inputs(spark, root).uploads)
+    want = spark_rows(allocate_requests(asof, tables.tranche_rows(), tables.pl_rows()))
+    assert spark_rows(serving.run_requested_allocations(spark, root)) == want
     assert spark_rows(jobs.read_served_requests(spark, again).select(*RUN_COLUMNS)) == want
 
 
@@ -64,8 +69,22 @@ def test_csv_export_writes_each_request(spark, scratch_dir):
     want = rp.detail_for_requests(detail, inputs.tables.report_requests()).groupBy("request_id").count()
     for r in want.collect():
         assert counts[("combined_detail", r.request_id)] == r["count"]
+    asked = rp.requests_for(inputs.tables.report_requests(), rp.DETAIL).collect()
+    assert {r.request_id for r in asked} == {i for kind, i in counts if kind == "combined_detail"}
     files = glob.glob(f"{out}/combined_detail/request_id=*/*.csv")
     assert files
+    for r in asked:
+        rows = []
+        for name in sorted(glob.glob(f"{out}/combined_detail/request_id={r.request_id}/*.csv")):
+            with open(name, encoding="utf-8", newline="") as fh:
+                rows += [(x["AllocationClass"], x["LedgerAccount"]) for x in csv.DictReader(fh)]
+        assert rows == sorted(rows)
     with open(files[0], encoding="utf-8") as fh:
         header = fh.readline().strip().split(",")
     assert header[:2] == ["pool", "AllocationClass"]
+
+
+def test_written_allocation_equals_the_computed_one_on_odd_rows(spark):
+    root = data_dir("odd")
+    want = allocation.allocation_three(spark, root)
+    assert spark_rows(serving.allocation_results(spark, root), want.columns) == spark_rows(want)
