@@ -87,4 +87,6 @@ def test_csv_export_writes_each_request(spark, scratch_dir):
 def test_written_allocation_equals_the_computed_one_on_odd_rows(spark):
     root = data_dir("odd")
     want = allocation.allocation_three(spark, root)
-    assert spark_rows(serving.allocation_results(spark, root), want.columns) == spark_rows(want)
+    written = serving.allocation_results(spark, root)
+    assert written.columns == want.columns
+    assert spark_rows(written) == spark_rows(want)
