@@ -1,10 +1,11 @@
 """Near-duplicate lines across documents, by an exact set-similarity join.
 
 A line is the set of its words, ordered from the rarest on.  Two sets can only
-be similar if they share some words among their first few, if their sizes are
-close enough, and if enough words follow the shared ones in both.  What passes is
-confirmed by the Jaccard similarity of the full sets.  Of similar lines, the
-later ones go.
+be similar if they share a word among their first few, if their sizes are close
+enough, and if enough words follow the shared one in both.  Besides, each set has
+64 parity bits: every word flips one, so two sets differ in at least as many
+words as bits.  What passes is confirmed by the Jaccard similarity of the full
+sets.  Of similar lines, the later ones go.
 
 One earlier partner is enough for a line to go.  So each line first meets only
 the earliest line of each of its rare words, and the full join takes up those
@@ -17,14 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pnlspread.llm.bytetext import LOWER, blocks, distinct, mixed, string_bytes, word_hashes
 from pnlspread.llm.tables import stored
 
 CLASSES = 1 << 16
-LINES = "id long, text_hash long, line int, n int, set_a long, set_b long, rare array<long>"
+LINES = "id long, text_hash long, line int, n int, set_a long, set_b long, bits long, rare array<long>"
 
 
 def line_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,8 +80,6 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     texts = _keyed(docs)
     ranks = word_ranks(docs)
     percent = round(100 * similarity)
-    # sets of one or two words are never similar above two thirds unless they are equal
-    shared = 3 if percent > 66 else 1
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,18 +89,19 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                 values, sizes = distinct(by_rarity(words, ranks), counts)
                 owner = np.repeat(np.arange(i, j), lines)
                 number = np.arange(len(owner)) - np.repeat(np.cumsum(lines) - lines, lines)
-                keys, full = np.zeros((2, len(sizes)), np.uint64), np.flatnonzero(sizes)
+                keys, full = np.zeros((3, len(sizes)), np.uint64), np.flatnonzero(sizes)
                 first = np.cumsum(sizes) - sizes
                 if len(full):
                     keys[0, full] = np.add.reduceat(mixed(values), first[full])
                     keys[1, full] = np.add.reduceat(mixed(values ^ np.uint64(0x5DEECE66D)), first[full])
-                prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + shared)
+                    keys[2, full] = np.bitwise_xor.reduceat(np.uint64(1) << (mixed(values) >> np.uint64(58)), first[full])
+                prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + 1)
                 rare = values[np.arange(len(values)) - np.repeat(first, sizes) < np.repeat(prefix, sizes)]
                 own = batch.select(["id", "text_hash"]).take(pa.array(owner))
                 bounds = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [*own.columns, pa.array(number.astype(np.int32)), pa.array(sizes.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in keys), pa.ListArray.from_arrays(bounds, rare.view(np.int64))],
-                    ["id", "text_hash", "line", "n", "set_a", "set_b", "rare"],
+                    ["id", "text_hash", "line", "n", "set_a", "set_b", "bits", "rare"],
                 )
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,27 +136,37 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         sides = pairs.join(words.toDF("earlier", "words_x"), "earlier").join(words.toDF("later", "words_y"), "later")
         return sides.select("later", "words_x", "words_y").mapInArrow(confirmed, "later long").distinct()
 
+    def can_be_similar(x: str, y: str) -> Column:
+        """Whether sizes and parity bits of two sides allow the similarity."""
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        apart = F.bit_count(F.col(f"{x}.bits").bitwiseXOR(F.col(f"{y}.bits")))
+        return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (apart <= n + m - 2 * needed(n, m))
+
+    def needed(n: Column, m: Column) -> Column:
+        """How many words sets of ``n`` and ``m`` must share."""
+        return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
+
     key, place = ["set_a", "set_b"], ["id", "text_hash", "line"]
     lines = stored(texts.mapInArrow(listed, LINES), "lines")
     # the first line of each set stands for all; numbers rise in the order of lines
-    firsts = lines.filter("n > 0").groupBy(*key).agg(F.min(F.struct(*place, "n", "rare")).alias("first")).select(*key, "first.*")
+    firsts = lines.filter("n > 0").groupBy(*key).agg(F.min(F.struct(*place, "n", "bits", "rare")).alias("first")).select(*key, "first.*")
     sets = stored(firsts.orderBy(*place).withColumn("number", F.monotonically_increasing_id()), "sets")
-    tokens = sets.select("number", "n", F.posexplode("rare").alias("at", "token"))
+    tokens = sets.select("number", "n", "bits", F.posexplode("rare").alias("at", "token"))
     heads = tokens.groupBy("token").agg(F.min("number").alias("head"), F.count("*").alias("lines")).filter("lines > 1").drop("lines")
     tokens = stored(tokens.join(heads, "token"), "tokens")
 
     # most lines of a large group repeat the first line that has their rare words; one comparison each settles them
     met = tokens.filter("head < number").groupBy(F.col("number").alias("later"), F.col("head").alias("earlier")).count()
-    nearest = met.filter(F.col("count") >= shared).groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
-    settled = stored(repeats(nearest), "settled")
+    nearest = met.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+    sizes = sets.select("number", "n", "bits")
+    nearest = nearest.join(sizes.alias("x"), F.col("earlier") == F.col("x.number")).join(sizes.alias("y"), F.col("later") == F.col("y.number"))
+    settled = stored(repeats(nearest.filter(can_be_similar("x", "y")).select("earlier", "later")), "settled")
     # only lines that are still open need all their partners, among which settled lines count too
-    rest = tokens.join(settled, tokens["number"] == settled["later"], "left_anti")
-    x, y, sizes = tokens.alias("x"), rest.alias("y"), (F.col("x.n"), F.col("y.n"))
-    needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
-    fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) + (shared - 1) >= needed)
-    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.number") < F.col("y.number")) & fits)
-    pairs = met.groupBy(F.col("x.number").alias("earlier"), F.col("y.number").alias("later")).count().filter(F.col("count") >= shared)
-    gone = settled.unionByName(repeats(pairs.drop("count")))
+    x, y = tokens.alias("x"), tokens.join(settled, tokens["number"] == settled["later"], "left_anti").alias("y")
+    behind = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed(F.col("x.n"), F.col("y.n"))
+    met = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.number") < F.col("y.number")) & behind & can_be_similar("x", "y"))
+    pairs = met.select(F.col("x.number").alias("earlier"), F.col("y.number").alias("later")).distinct()
+    gone = settled.unionByName(repeats(pairs))
 
     judged = sets.select(*key, "number", F.struct(*place).alias("first")).join(gone.select(F.col("later").alias("number"), F.lit(True).alias("repeats")), "number", "left")
     judged = lines.drop("rare").join(judged, key, "left")
