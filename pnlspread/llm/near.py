@@ -226,7 +226,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
             roots = open_ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
             more = stored(matched(stored(rare.join(roots, "doc_id"), "rooted"), similarity), "rest")
             if more.isEmpty():
-                break
+                continue
             groups = connected(groups.toDF("a", "b").unionByName(confirm(more, texts, similarity)))
     groups = groups.withColumnRenamed("id", "first").withColumnRenamed("root", "reached")
     component = F.coalesce("reached", "first", "doc_id")

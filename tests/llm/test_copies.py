@@ -69,6 +69,17 @@ def test_near_copies(docs, rows):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), expected[r.doc_id], expected[r.doc_id] == r.doc_id)
 
 
+def test_near_copies_inside_a_large_template_group(spark):
+    # made-up texts: all share a long passage, and only the last two are similar enough to be linked
+    def own(doc_id, n):
+        return " ".join(f"own{doc_id}x{k}" for k in range(n))
+
+    template = " ".join(f"template{k}" for k in range(884))
+    texts = [(i, f"{template} {own(i, 220 if i < 200 else 120)}") for i in range(202)]
+    found = near.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 200) for i in range(202)}
+
+
 def test_rarest_shared_misses_no_pair(spark, rows):
     sets = {r[0]: shingles(r[1]) for r in rows}
     similar = {(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
