@@ -5,8 +5,8 @@ encoded once: an agenda holds its adjacent symbol pairs that form a piece, and
 the pair with the best score (the leftmost among equals) is merged until none
 is left.  Short stretches keep their agendas side by side in arrays, so that one
 round merges the best pair of each; long ones use a heap.  The stretches that an
-Arrow batch brings are then checked against the sentencepiece library, whose
-answer counts.
+Arrow batch brings are then checked against the sentencepiece library; any
+difference is an error.
 """
 
 from __future__ import annotations
@@ -176,7 +176,7 @@ class Pieces:
         line_ends = theirs == self.line_end
         known, known_sizes = theirs[~line_ends], np.diff(np.flatnonzero(line_ends), append=len(theirs)) - 1
         if not (np.array_equal(known_sizes, sizes) and np.array_equal(known, ids)):
-            ids, sizes = known, known_sizes
+            raise ValueError("the agenda encoder and the sentencepiece library give different ids")
         data, bounds = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
         self.known.update(zip(stretches, map(data.__getitem__, map(slice, [0, *bounds], bounds))))
 

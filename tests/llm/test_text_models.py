@@ -56,6 +56,14 @@ def test_both_agendas_agree_with_the_library():
         assert tuple(ids[a:b].tolist()) == vocabulary.encode_stretch(s) == theirs
 
 
+def test_a_difference_from_the_library_is_an_error(monkeypatch):
+    vocabulary = pieces.Pieces(pieces.default_model())
+    right = vocabulary.encode_short
+    monkeypatch.setattr(vocabulary, "encode_short", lambda stretches: (right(stretches)[0] + 1, right(stretches)[1]))
+    with pytest.raises(ValueError, match="different ids"):
+        list(vocabulary.encode(["amber boat"]))
+
+
 def test_leaks(spark, docs, nothing):
     item, other = prose(900, 30), prose(901, 24)
     texts = [f"{prose(1, 50)} {item} {prose(2, 50)}", f"{prose(3, 9)} {other.rsplit(' ', 1)[0]} otherwise", prose(4, 80), item.upper(), None, ""]
