@@ -6,9 +6,9 @@ strings inside it, which equal strings share; neighbouring strings mostly share
 it too and travel as one stretch of text (about one for each 130 bytes).
 Stretches whose fingerprint occurs once are done with.  Of equal stretches one
 stands for all.  The rest is range-partitioned by fingerprint with sampled
-splitters, and each bucket sorts the suffixes of its stretches by multikey
-quicksort: by their first half, and where that is equal, by their second.
-Strings that occur again then lie side by side.  Equal fingerprints never part
+splitters, and each bucket sorts the strings of its stretches by 64-bit hashes:
+of their first half, and where that is equal, of their second.  Strings that
+occur again then lie side by side.  Equal fingerprints never part
 at a splitter, so no repeat straddles two buckets.
 """
 
