@@ -91,7 +91,9 @@ def chosen_paths(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFra
     """Likely pairs from small nodes and from each large node's centre, and the members of the large nodes that remain.
 
     ``sets`` has one row per distinct set.  A pair as similar as 0.75 misses
-    every tree with probability 0.25 ** 8, below 1 in 60,000.
+    every tree's root with probability 0.25 ** 8, below 1 in 60,000.  If its
+    nodes branch again at every level, it shares none of the last ones with
+    probability of about 1 in 670.
     """
     keep = ["doc_id", "n_shingles", "sketch_a", "sketch_b"]
     roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("least")[t]) for t in range(TREES)]))
