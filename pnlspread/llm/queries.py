@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pnlspread.llm import exact, hosts, language, leaks, lines, near, pieces, quality, suffixes
+from pnlspread.llm import exact, hosts, language, leaks, lines, near, outliers, pieces, quality, suffixes, whitening
 from pnlspread.llm.tables import read, stored
 
 
@@ -58,3 +58,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its lines repeat earlier lines of the corpus."""
     return lines.repeated_lines(read(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, what the quality rules count in it and whether it stays among those of its language and source."""
+    return outliers.judge_quality(read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions of most variance, scaled to variance one."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
