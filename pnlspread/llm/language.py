@@ -8,7 +8,6 @@ backpropagation through time on a bounded sample of labelled text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ from pnlspread.llm.bytetext import blocks, string_bytes
 
 SEGMENT = 128
 TRAINED = 64
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -161,7 +159,7 @@ class ByteNetwork:
 def training_segments(labelled: DataFrame, per_label: int = 1500) -> tuple[list[str], np.ndarray, np.ndarray]:
     """About ``per_label`` segments for each language from anywhere in its texts: labels, bytes [N, T], label numbers.
 
-    Rows are chosen by a hash of doc_id, so that a corpus of any size gives a
+    Rows are chosen by a hash of doc_id and text, so that a corpus of any size gives a
     sample of the same size.
     """
     rows = labelled.filter("text is not null and lang is not null and length(text) > 0")
@@ -169,7 +167,7 @@ def training_segments(labelled: DataFrame, per_label: int = 1500) -> tuple[list[
     if not counts:
         return [], np.zeros((0, TRAINED), np.uint8), np.zeros(0, np.int64)
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_label / 4 / n)]), F.col("lang"))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20)
     place = F.pmod(F.xxhash64("doc_id", "k"), F.greatest(F.length("text") - TRAINED + 1, F.lit(1)))
     cut = rows.filter(drawn).withColumn("k", F.explode(F.array(*map(F.lit, range(4))))).select("lang", F.substring("text", (place + 1).cast("int"), F.lit(TRAINED)).alias("part"))
     found = sorted(cut.collect())
@@ -199,7 +197,7 @@ def _predictions(network: ByteNetwork, texts: pa.Array) -> Iterator[tuple[int, i
             means = network.documents(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
             best = means.argmax(axis=1)
             for k, text in enumerate(texts.slice(i, j - i)):
-                if text.is_valid and LETTER.search(text.as_py()):
+                if text.is_valid and any(map(str.isalpha, text.as_py())):
                     names[k], scores[k] = network.labels[best[k]], min(1.0, means[k, best[k]])
         yield i, j, names, scores
 
