@@ -9,12 +9,15 @@ one text: each is compared with the node's centre.  If that leaves a node in
 several groups, its documents are matched by their rarest shingles, which finds
 every remaining link without comparing all pairs of the node.
 
-Short sketches sort out unlikely pairs; the rest are confirmed on full sets.
+Short sketches sort out unlikely pairs, and parity bits those that cannot be
+similar; the rest are confirmed on full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +37,9 @@ SMALL = 16
 FACTORS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Of 32 sketch digits, pairs with similarity 0.75 share 24.5 on average with a deviation of 2.4, others with 0.2 share 8.
 LIKELY = 14
-PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, least array<int>"
+#: Longs of parity bits: every shingle flips one bit of 1,024, so two sets differ in at least as many shingles as bits.
+PARITY = 16
+PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, sketch_a long, sketch_b long, least array<int>, bits array<long>"
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -52,6 +57,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = (np.cumsum(counts) - counts)[full]
             keys = np.zeros((4, j - i), np.uint64)
             least = np.zeros((j - i, HASHES), np.uint64)
+            bits, place = np.zeros((j - i) * PARITY, np.uint64), mixed(values ^ FACTORS[1])
+            np.bitwise_xor.at(bits, np.repeat(np.arange(j - i) * PARITY, counts) + (place >> np.uint64(60)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
             if len(full):
                 keys[0, full] = np.add.reduceat(mixed(values), first)
                 keys[1, full] = np.add.reduceat(mixed(values ^ FACTORS[0]), first)
@@ -60,10 +67,10 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least &= np.uint64(0xFFFFFFFF)
             for k in range(HASHES):
                 keys[2 + k // 16] |= (least[:, k] & np.uint64(15)) << np.uint64(4 * (k % 16))
-            bounds = np.arange(0, least.size + 1, HASHES, dtype=np.int32)
+            lists = [pa.ListArray.from_arrays(np.arange(0, x.size + 1, n, dtype=np.int32), x) for x, n in ((least.astype(np.uint32).view(np.int32).ravel(), HASHES), (bits.view(np.int64), PARITY))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(i, j - i), pa.array(counts.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in keys), pa.ListArray.from_arrays(bounds, least.astype(np.uint32).view(np.int32).ravel())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "least"],
+                [batch.column("doc_id").slice(i, j - i), pa.array(counts.astype(np.int64)), *(pa.array(k.view(np.int64)) for k in keys), *lists],
+                ["doc_id", "n_shingles", "set_a", "set_b", "sketch_a", "sketch_b", "least", "bits"],
             )
 
 
@@ -82,6 +89,26 @@ def _likely(a: str, b: str, similarity: float) -> Column:
     return (F.least(*sizes) >= similarity * F.greatest(*sizes)) & (digits >= LIKELY)
 
 
+def _needed(n: Column, m: Column, similarity: float) -> Column:
+    """How many shingles sets of ``n`` and ``m`` must share."""
+    percent = round(100 * similarity)
+    return F.ceil((n + m) * percent / (100 + percent) - 1e-9)
+
+
+def _parity_allows(a: str, b: str, similarity: float) -> Column:
+    """Whether two sides (``n``, ``bits``) differ in few enough bits to be similar; true for all similar sets."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = reduce(add, [F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(PARITY)])
+    return apart <= n + m - 2 * _needed(n, m, similarity)
+
+
+def possible(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that the parity bits of ``sets`` allow to be similar."""
+    own = sets.select("doc_id", F.col("n_shingles").alias("n"), "bits")
+    left = pairs.join(own.alias("x"), F.col("a") == F.col("x.doc_id"))
+    return left.join(own.alias("y"), F.col("b") == F.col("y.doc_id")).filter(_parity_allows("x", "y", similarity)).select("a", "b")
+
+
 def _pairs(members: DataFrame, similarity: float) -> DataFrame:
     """Likely pairs (``a`` < ``b``) among the documents of each node."""
     return members.alias("x").join(members.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.doc_id") < F.col("y.doc_id")) & _likely("x", "y", similarity)).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
@@ -99,7 +126,8 @@ def chosen_paths(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFra
     roots = F.explode(F.array(*[F.xxhash64(F.lit(t), F.col("least")[t]) for t in range(TREES)]))
     rows, found = sets.select(*keep, roots.alias("node")), []
     for level in range(1, LEVELS + 1):
-        rows = stored(rows, "nodes")
+        # the roots are cheap to make again from the sets
+        rows = rows if level == 1 else stored(rows, "nodes")
         sizes = rows.groupBy("node").agg(F.count("*").alias("members"), F.min(F.struct(F.xxhash64("doc_id"), *keep)).alias("c")).filter("members > 1")
         rows = rows.join(sizes, "node")
         found.append(_pairs(rows.filter(F.col("members") <= SMALL).select("node", *keep), similarity))
@@ -148,14 +176,14 @@ def _can_be_similar(similarity: float) -> Column:
     """Whether ``x`` and ``y``, of different groups, can be similar given that they share the shingle at hand."""
     percent = round(100 * similarity)
     sizes = F.col("x.n"), F.col("y.n")
-    needed = F.ceil((sizes[0] + sizes[1]) * percent / (100 + percent) - 1e-9)
+    needed = _needed(*sizes, similarity)
     fits = (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (F.least(sizes[0] - F.col("x.at"), sizes[1] - F.col("y.at")) >= needed)
-    return (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.root") != F.col("y.root")) & fits
+    return (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.root") != F.col("y.root")) & fits & _parity_allows("x", "y", similarity)
 
 
 def nearest_shared(rare: DataFrame, similarity: float) -> DataFrame:
     """For each document, the one pair (``a`` < ``b``) with which it shares most among the first documents of its rare shingles."""
-    firsts = rare.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at", "root")).alias("first")).select("shingle", "first.*")
+    firsts = rare.groupBy("shingle").agg(F.min(F.struct("doc_id", "n", "at", "root", "bits")).alias("first")).select("shingle", "first.*")
     met = firsts.alias("x").join(rare.alias("y"), _can_be_similar(similarity)).groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).count()
     return met.groupBy("b").agg(F.max_by("a", "count").alias("a")).select("a", "b")
 
@@ -209,13 +237,13 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     same = rows.filter("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("first"))
     firsts = stored(same.filter("first is not null"), "firsts")
     sets = rows.join(firsts.withColumnRenamed("first", "doc_id"), [*key, "doc_id"]).dropDuplicates(["doc_id", *key])
-    sets = stored(sets.select("doc_id", "n_shingles", "sketch_a", "sketch_b", "least"), "documents")
+    sets = stored(sets.select("doc_id", "n_shingles", "sketch_a", "sketch_b", "least", "bits"), "documents")
     pairs, large = chosen_paths(sets, similarity)
-    pairs, large = stored(pairs, "pairs"), stored(large, "large")
+    pairs, large = stored(possible(pairs, sets, similarity), "pairs"), stored(large, "large")
     twins = rows.filter("n_shingles > 0 and doc_id is not null").join(firsts, key).select(F.col("doc_id").alias("a"), F.col("first").alias("b")).filter("a <> b")
 
     ids = pairs.select("a").union(pairs.select("b")).union(large.select("doc_id")).distinct().withColumnRenamed("a", "doc_id")
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "texts")
+    texts = stored(docs.join(ids.hint("merge"), "doc_id", "left_semi"), "texts")
     links = stored(confirm(pairs, texts, similarity), "links")
     groups = connected(links.unionByName(twins))
     if not large.isEmpty():
@@ -225,7 +253,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
         rare = stored(rare_shingles(texts.join(open_ids, "doc_id", "left_semi"), similarity), "prefixes")
         # one comparison each brings most documents into their group; links within a group would add nothing
         for matched in (nearest_shared, rarest_shared):
-            roots = open_ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("root"))
+            roots = open_ids.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("doc_id", F.coalesce("root", "doc_id").alias("root")).join(sets.select("doc_id", "bits"), "doc_id")
             more = stored(matched(stored(rare.join(roots, "doc_id"), "rooted"), similarity), "rest")
             if more.isEmpty():
                 continue

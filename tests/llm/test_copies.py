@@ -84,7 +84,8 @@ def test_rarest_shared_misses_no_pair(spark, rows):
     sets = {r[0]: shingles(r[1]) for r in rows}
     similar = {(a, b) for a, b in combinations(sets, 2) if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
     texts = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
-    found = near.rarest_shared(near.rare_shingles(texts, 0.75).withColumn("root", F.col("doc_id")), 0.75)
+    bits = texts.mapInArrow(near._profiles, near.PROFILE).select("doc_id", "bits", F.col("doc_id").alias("root"))
+    found = near.rarest_shared(near.rare_shingles(texts, 0.75).join(bits, "doc_id"), 0.75)
     assert similar <= {tuple(r) for r in found.collect()}
 
 
@@ -106,6 +107,15 @@ def test_repeated_lines(docs, rows):
     assert all(kept[i] == "\n".join(x for k, x in enumerate((t or "").split("\n")) if k not in expected[i]) for i, t, *_ in rows)
 
 
+def test_parity_allows_every_similar_pair(spark, rows):
+    sets = {r[0]: shingles(r[1]) for r in rows}
+    pairs = [(a, b) for a, b in combinations(sets, 2) if sets[a] and sets[b]]
+    similar = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    profiles = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string").mapInArrow(near._profiles, near.PROFILE)
+    found = {tuple(r) for r in near.possible(spark.createDataFrame(pairs, "a long, b long"), profiles, 0.75).collect()}
+    assert similar <= found and len(found) < len(pairs) / 2
+
+
 def test_repeated_passages(docs, rows):
     length = 60
     everything = [(r[1] or "").encode() for r in rows] + [rows[3][1].encode(), b"lone text"]
