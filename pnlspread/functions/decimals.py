@@ -90,36 +90,65 @@ def exact_product(amount: Column, share: Column, scale: int) -> Column:
 
 
 def spread(amount: Column, share: Column, scale: int) -> Column:
-    """amount * share rounded half away from zero to ``scale`` decimals, exactly (see :func:`exact_product`)."""
-    return spread_fast(amount, share, narrow_amount(amount), narrow_share(share), scale)
+    """amount * share rounded half away from zero to ``scale`` decimals, exactly, for operands of any size.
 
+    Operands of few digits have a product of at most 38, which one
+    multiplication gives; the others go through :func:`exact_product`.
+    """
+    narrow = (F.abs(amount) < F.lit(10**11)) & (F.abs(share) < F.lit(100))
+    near = half_up(amount.cast(DecimalType(17, 6)) * share.cast(DecimalType(20, 18)), scale)
+    return F.when(narrow, near).otherwise(exact_product(amount, share, scale))
+
+
+# The accounts x lines product is the hottest expression of an allocation, so it runs on 64-bit integers:
+# amounts in millionths and shares in units of 1e-18 are each split into two halves of nine digits.
+HALF = 10**9
+WIDEST_SHARE = 8
+WIDEST_AMOUNT = 10**11
+
+
+def _divided(value: Column, by: int) -> Column:
+    """Integer quotient, rounded towards zero."""
+    return F.call_function("div", value, F.lit(by).cast("long"))
 
-def narrow_share(share: Column) -> Column:
-    """``share`` as decimal(20,18) when |share| < 100, else null: the fast operand of :func:`spread_fast`."""
-    return F.when(F.abs(share) < F.lit(100), share.cast(DecimalType(20, 18)))
 
+def share_halves(share: Column) -> list[Column]:
+    """Upper half, lower half and sign of ``share``, as longs for :func:`cents_product`; null from 8 on."""
+    units = F.when(F.abs(share) < F.lit(WIDEST_SHARE), (share.cast(DecimalType(19, 18)) * dec("1000000000000000000", 19, 0)).cast("long"))
+    return [_divided(units, HALF), units % HALF, F.signum(units).cast("long")]
 
-def narrow_amount(amount: Column) -> Column:
-    """``amount`` as decimal(17,6) when |amount| < 1e11, else null: the fast operand of :func:`spread_fast`."""
-    return F.when(F.abs(amount) < F.lit(10**11), amount.cast(DecimalType(17, 6)))
 
+def amount_halves(amount: Column) -> list[Column]:
+    """Upper half, lower half and half a cent with the sign of ``amount``, as longs; null from 1e11 on."""
+    units = F.when(F.abs(amount) < F.lit(WIDEST_AMOUNT), (amount.cast(DecimalType(17, 6)) * F.lit(10**6).cast(DecimalType(7, 0))).cast("long"))
+    return [_divided(units, HALF), units % HALF, F.signum(units).cast("long") * 5000]
 
-def spread_fast(amount: Column, share: Column, narrow_a: Column, narrow_s: Column, scale: int) -> Column:
-    """:func:`exact_product` with the operands' narrowed forms computed once per account and per line.
 
-    The accounts x lines product is the hottest expression of an allocation.
-    Narrow operands have a product of exactly 38 digits, so one multiplication
-    gives the same result as the general form.
+def cents_product(amount: list[Column], share: list[Column]) -> Column:
+    """The cents of amount * share, rounded half away from zero, from the halves of both.
+
+    Everything below a millionth only matters by what it carries over, since a
+    half cent is a whole number of millionths.
     """
-    near = half_up(narrow_a * narrow_s, scale)
-    return F.when(narrow_a.isNotNull() & narrow_s.isNotNull(), near).otherwise(exact_product(amount, share, scale))
+    (a, b, half_cent), (s, t, sign) = amount, share
+    carried = _divided(a * t + b * s + _divided(b * t, HALF), HALF)
+    return _divided(a * s + carried + half_cent * sign, 10_000)
+
+
+def cents_to_money(cents: Column) -> Column:
+    """Whole cents as decimal(18,2)."""
+    return (cents.cast(DecimalType(18, 0)) * dec("0.01", 2, 2)).cast(DecimalType(18, 2))
+
+
+def narrow_spread_cents(amount: Column, share: Column, scale: int) -> Column:
+    """:func:`spread_cents` for |amount| < 1e15 and |share| < 100."""
+    return half_up(amount.cast(DecimalType(17, 2)) * share.cast(DecimalType(20, 18)), scale)
 
 
 def spread_cents(amount: Column, share: Column, scale: int) -> Column:
     """amount (2 decimals) * share (18 decimals) rounded to ``scale`` decimals, exactly."""
-    near = amount.cast(DecimalType(17, 2)) * share.cast(DecimalType(20, 18))
     fits = (F.abs(amount) < F.lit(10**15)) & (F.abs(share) < F.lit(100))
-    return F.when(fits, half_up(near, scale)).otherwise(exact_product(amount, share, scale))
+    return F.when(fits, narrow_spread_cents(amount, share, scale)).otherwise(exact_product(amount, share, scale))
 
 
 def zero(precision: int, scale: int) -> Column:

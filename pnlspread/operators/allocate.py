@@ -22,12 +22,23 @@ belongs to (``alloc_type``), which joins the run key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlspread.functions.decimals import half_up, narrow_amount, narrow_share, spread_fast, zero
+from pnlspread.functions.decimals import (
+    WIDEST_AMOUNT,
+    WIDEST_SHARE,
+    amount_halves,
+    cents_product,
+    cents_to_money,
+    half_up,
+    share_halves,
+    spread,
+    zero,
+)
 from pnlspread.functions.sizing import sized_broadcast
 from pnlspread.operators.shares import normalised_shares, pool_accounts
 from pnlspread.schemas import (
@@ -113,43 +124,76 @@ def pl_lines(pl: DataFrame, keys: list[str]) -> DataFrame:
     ).agg(F.sum(amount).cast(LINE_AMOUNT).alias("Amount"))
 
 
-def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+def rare_classes(shares: DataFrame, lines: DataFrame, keys: list[str], wide_share: Column, wide_line: Column) -> DataFrame | None:
+    """Lower-cased classes (``_class``) with a share or an amount too wide for the fast product; None if there are none.
+
+    ``shares`` carries ``_class``; such classes are those whose capital nearly nets out.
+    """
+    found = shares.where(wide_share).select(*keys, "_class")
+    found = found.union(lines.where(wide_line).select(*keys, "AllocationClass")).distinct().persist()
+    return None if found.isEmpty() else found
+
+
+def by_width(shares: DataFrame, rare: DataFrame | None, keys: list[str], fan_out: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``fan_out(shares, wide)`` of the common classes and, apart from them, of the ``rare`` ones.
+
+    The general product needs so much code that the JVM would not compile a
+    stage that holds it; no common row shares a stage with it.
+    """
+    if rare is None:
+        return fan_out(shares, False)
+    own = [*keys, "_class"]
+    return fan_out(shares.join(rare, own, "left_anti"), False).unionByName(fan_out(shares.join(rare, own, "left_semi"), True))
+
+
+def ready_shares(shares: DataFrame) -> DataFrame:
+    """``shares`` with their lower-cased class and the halves of EP, kept for every pass over the lines."""
+    halves = dict(zip(("_s1", "_s0", "_sign"), share_halves(F.col("EP"))))
+    return shares.withColumn("_class", F.lower(F.col("AllocationClass"))).withColumns(halves).persist()
+
+
+def spread_lines(shares: DataFrame, lines: DataFrame, keys: list[str], rare: DataFrame | None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pair each account with every line of its lower-cased class; Actual = amount x EP in cents.
 
+    ``shares`` come from :func:`ready_shares`, ``rare`` from :func:`rare_classes`.
     Columns: keys, pool, AllocationClass (lower), AllocationClassCode,
     LedgerAccount, AccountSegmentID, AdjustedBeginningGross, EP, IsHolder,
     Actual, ``_line_amount`` (null on '0' rows) and the line columns ``carry``.
     """
+    halves = dict(zip(("_a1", "_a0", "_half"), amount_halves(F.col("_line_amount"))))
     side = lines.select(
         *keys,
         F.col("AllocationClass").alias("_class"),
         "AllocationClassCode",
         "LedgerAccount",
         F.col("Amount").alias("_line_amount"),
-        narrow_amount(F.col("Amount")).alias("_line_narrow"),
         *carry,
-    )
-    accounts = shares.withColumn("_class", F.lower(F.col("AllocationClass"))).withColumn(
-        "_ep_narrow", narrow_share(F.col("EP"))
-    )
-    joined = accounts.join(sized_broadcast(side), [*keys, "_class"], "left")
+    ).withColumns(halves)
+    side = sized_broadcast(side)
     has_line = F.col("LedgerAccount").isNotNull()
-    product = spread_fast(F.col("_line_amount"), F.col("EP"), F.col("_line_narrow"), F.col("_ep_narrow"), 2)
-    actual = F.when(has_line & F.col("EP").isNotNull(), product).otherwise(zero(18, 2))
-    return joined.select(
-        *keys,
-        F.col("AllocationClass").alias("pool"),
-        F.col("_class").alias("AllocationClass"),
-        "AllocationClassCode",
-        F.coalesce(F.col("LedgerAccount"), F.lit(SENTINEL_LEDGER)).alias("LedgerAccount"),
-        "AccountSegmentID",
-        "AdjustedBeginningGross",
-        "EP",
-        "IsHolder",
-        actual.cast(MONEY).alias("Actual"),
-        "_line_amount",
-        *carry,
-    )
+
+    def fan_out(accounts: DataFrame, wide: bool) -> DataFrame:
+        if wide:
+            actual = F.when(has_line & F.col("EP").isNotNull(), spread(F.col("_line_amount"), F.col("EP"), 2)).otherwise(zero(18, 2))
+        else:
+            cents = cents_product([F.col(c) for c in halves], [F.col(c) for c in ("_s1", "_s0", "_sign")])
+            actual = cents_to_money(F.coalesce(cents, F.lit(0)))
+        return accounts.join(side, [*keys, "_class"], "left").select(
+            *keys,
+            F.col("AllocationClass").alias("pool"),
+            F.col("_class").alias("AllocationClass"),
+            "AllocationClassCode",
+            F.coalesce(F.col("LedgerAccount"), F.lit(SENTINEL_LEDGER)).alias("LedgerAccount"),
+            "AccountSegmentID",
+            "AdjustedBeginningGross",
+            "EP",
+            "IsHolder",
+            actual.cast(MONEY).alias("Actual"),
+            "_line_amount",
+            *carry,
+        )
+
+    return by_width(shares, rare, keys, fan_out)
 
 
 def reconcile(pieces: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,13 +230,13 @@ def reconciled_lines(lines: DataFrame, recon: DataFrame, keys: list[str]) -> Dat
     return lines.join(r, cond).select(*[lines[c] for c in lines.columns], *RECON)
 
 
-def place_residual(shares: DataFrame, lines: DataFrame, recon: DataFrame, keys: list[str]) -> DataFrame:
+def place_residual(shares: DataFrame, lines: DataFrame, recon: DataFrame, keys: list[str], rare: DataFrame | None) -> DataFrame:
     """Final rows: every piece with its line's reconciliation; the holder adds LedgerAmountDiff.
 
     The reconciliation rides on the broadcast line table, so the accounts x
     lines rows are produced once more by a single map-side join.
     """
-    pieces = spread_lines(shares, reconciled_lines(lines, recon, keys), keys, RECON)
+    pieces = spread_lines(shares, reconciled_lines(lines, recon, keys), keys, rare, RECON)
     diff = F.col("LedgerAmountDiff")
     allocated = F.when(F.col("IsHolder"), F.col("Actual") + diff).otherwise(F.col("Actual"))
     return pieces.select(
@@ -234,10 +278,12 @@ def allocate(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Allocation:
     """
     accounts = pool_accounts(tranche, keys).persist()
     shares = normalised_shares(accounts, keys)
-    lines = pl_lines(pl, keys)
-    pieces = spread_lines(shares, lines, keys)
+    lines = pl_lines(pl, keys).persist()
+    ready = ready_shares(shares)
+    rare = rare_classes(ready, lines, keys, F.abs("EP") >= WIDEST_SHARE, F.abs("Amount") >= WIDEST_AMOUNT)
+    pieces = spread_lines(ready, lines, keys, rare)
     recon = reconcile(pieces, keys)
-    result = place_residual(shares, lines, recon, keys)
+    result = place_residual(ready, lines, recon, keys, rare)
     return Allocation(keys, accounts, shares, lines, pieces, recon, result)
 
 

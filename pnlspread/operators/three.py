@@ -25,13 +25,26 @@ class has no line in that scope.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pnlspread.functions.decimals import exact_share, half_up, narrow_amount, narrow_share, spread_fast, zero
+from pnlspread.functions.decimals import (
+    WIDEST_AMOUNT,
+    WIDEST_SHARE,
+    amount_halves,
+    cents_product,
+    cents_to_money,
+    exact_share,
+    half_up,
+    share_halves,
+    spread,
+    zero,
+)
 from pnlspread.functions.sizing import sized_broadcast
-from pnlspread.operators.allocate import MASTER_SCOPE, OFFSHORE_SCOPE, ONSHORE_SCOPE, Scope
+from pnlspread.operators.allocate import MASTER_SCOPE, OFFSHORE_SCOPE, ONSHORE_SCOPE, Scope, by_width, rare_classes
 from pnlspread.operators.shares import account_partitions
 from pnlspread.schemas import GROSS_SUM, LINE_AMOUNT, MONEY, SENTINEL_LEDGER, SHARE
 
@@ -110,43 +123,48 @@ def wide_lines(pl: DataFrame, keys: list[str]) -> DataFrame:
     ).agg(*aggs)
 
 
-def _pieces(shares: DataFrame, lines: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
+def _pieces(shares: DataFrame, lines: DataFrame, keys: list[str], rare: DataFrame | None, carry: list[str]) -> DataFrame:
+    """Every account of ``shares`` beside every line of its class, with the cents of each scope's piece (``cents_<s>``).
+
+    The cents are null where the scope has no such piece.
+    """
     side = lines.select(
         *keys,
         F.col("AllocationClass").alias("_class"),
         "AllocationClassCode",
         "LedgerAccount",
         *[c for s, _ in SCOPES for c in (f"a_{s}", f"has_{s}")],
-        *[narrow_amount(F.col(f"a_{s}")).alias(f"na_{s}") for s, _ in SCOPES],
+        *[h.alias(f"a{k}_{s}") for s, _ in SCOPES for k, h in enumerate(amount_halves(F.col(f"a_{s}")))],
         *carry,
     )
-    accounts = shares.withColumn("_class", F.lower(F.col(POOL))).select(
-        "*", *[narrow_share(F.col(f"ep_{s}")).alias(f"ne_{s}") for s, _ in SCOPES]
-    )
-    joined = accounts.join(sized_broadcast(side), [*keys, "_class"], "left")
+    side = sized_broadcast(side)
     has_line = F.col("LedgerAccount").isNotNull()
-    cols = []
-    for s, _ in SCOPES:
-        present = has_line if s == "m" else has_line & F.col(f"in_{s}") & F.coalesce(F.col(f"has_{s}"), F.lit(False))
-        product = spread_fast(F.col(f"a_{s}"), F.col(f"ep_{s}"), F.col(f"na_{s}"), F.col(f"ne_{s}"), 2)
-        actual = F.when(F.col(f"ep_{s}").isNotNull(), product).otherwise(zero(18, 2))
-        if s == "m":
-            actual = F.when(present, actual).otherwise(zero(18, 2))
-        else:
-            actual = F.when(present, actual)
-        cols.append(actual.cast(MONEY).alias(f"actual_{s}"))
-    return joined.select(
-        *keys,
-        F.col(POOL).alias("pool"),
-        F.col("_class").alias("AllocationClass"),
-        "AllocationClassCode",
-        F.coalesce(F.col("LedgerAccount"), F.lit(SENTINEL_LEDGER)).alias("LedgerAccount"),
-        ACCOUNT,
-        has_line.alias("_has_line"),
-        *[c for s, _ in SCOPES for c in (f"g_{s}", f"in_{s}", f"ep_{s}", f"hold_{s}", f"a_{s}")],
-        *cols,
-        *carry,
-    )
+
+    def fan_out(accounts: DataFrame, wide: bool) -> DataFrame:
+        cols = []
+        for s, _ in SCOPES:
+            if wide:
+                product = (spread(F.col(f"a_{s}"), F.col(f"ep_{s}"), 2) * F.lit(100)).cast("long")
+            else:
+                product = cents_product(*[[F.col(f"{side}{k}_{s}") for k in range(3)] for side in ("a", "s")])
+            cents = F.coalesce(product, F.lit(0))
+            if s != "m":
+                cents = F.when(has_line & F.col(f"in_{s}") & F.coalesce(F.col(f"has_{s}"), F.lit(False)), cents)
+            cols.append(cents.alias(f"cents_{s}"))
+        return accounts.join(side, [*keys, "_class"], "left").select(
+            *keys,
+            F.col(POOL).alias("pool"),
+            F.col("_class").alias("AllocationClass"),
+            "AllocationClassCode",
+            F.coalesce(F.col("LedgerAccount"), F.lit(SENTINEL_LEDGER)).alias("LedgerAccount"),
+            ACCOUNT,
+            has_line.alias("_has_line"),
+            *[c for s, _ in SCOPES for c in (f"g_{s}", f"in_{s}", f"ep_{s}", f"hold_{s}", f"a_{s}")],
+            *cols,
+            *carry,
+        )
+
+    return by_width(shares, rare, keys, fan_out)
 
 
 def wide_recon(pieces: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -159,8 +177,8 @@ def wide_recon(pieces: DataFrame, lines: DataFrame, keys: list[str]) -> DataFram
         pieces.where("_has_line")
         .groupBy(*keys, *LINE)
         .agg(*[c for s, _ in SCOPES for c in (
-            F.sum((F.col(f"actual_{s}") * F.lit(100)).cast("long")).alias(f"_cents_{s}"),
-            F.bool_or(F.col(f"actual_{s}").isNotNull()).alias(f"_any_{s}"),
+            F.sum(f"cents_{s}").alias(f"_cents_{s}"),
+            F.bool_or(F.col(f"cents_{s}").isNotNull()).alias(f"_any_{s}"),
         )])
     )
     r = sums.select(
@@ -202,12 +220,17 @@ def _allocated(s: str) -> Column:
 def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(0, 1, 2)) -> ThreeScopes:
     """Allocate the three scopes side by side; ``codes`` are their alloc_type values."""
     accounts = wide_accounts(tranche, keys).persist()
-    shares = wide_shares(accounts, keys)
-    lines = wide_lines(pl, keys)
-    first = _pieces(shares, lines, keys, [])
+    shares = wide_shares(accounts, keys).select(
+        "*", F.lower(POOL).alias("_class"), *[h.alias(f"s{k}_{s}") for s, _ in SCOPES for k, h in enumerate(share_halves(F.col(f"ep_{s}")))]
+    ).persist()
+    lines = wide_lines(pl, keys).persist()
+    wide_share, wide_line = (reduce(or_, [F.coalesce(F.abs(f"{c}_{s}") >= most, F.lit(False)) for s, _ in SCOPES]) for c, most in (("ep", WIDEST_SHARE), ("a", WIDEST_AMOUNT)))
+    rare = rare_classes(shares, lines, keys, wide_share, wide_line)
+    first = _pieces(shares, lines, keys, rare, [])
     enriched = wide_recon(first, lines, keys)
     carry = [f"{c}_{s}" for s, _ in SCOPES for c in RECON]
-    final = _pieces(shares, enriched, keys, carry)
+    final = _pieces(shares, enriched, keys, rare, carry)
+    final = final.select("*", *[cents_to_money(F.col(f"cents_{s}")).alias(f"actual_{s}") for s, _ in SCOPES])
     wide = final.select("*", *[_allocated(s).alias(f"alloc_{s}") for s, _ in SCOPES])
 
     base = [*keys, "pool", "AllocationClass", "AllocationClassCode", "LedgerAccount", ACCOUNT]
@@ -232,7 +255,7 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(0,
     # Scope accounts whose class has no line in that scope get one '0' row there.
     for (s, _), code in list(zip(SCOPES, codes))[1:]:
         with_lines = lines.where(F.col(f"has_{s}")).select(*keys, F.col("AllocationClass").alias("_class")).distinct()
-        lonely = shares.where(F.col(f"in_{s}")).withColumn("_class", F.lower(F.col(POOL))).join(
+        lonely = shares.where(F.col(f"in_{s}")).join(
             sized_broadcast(with_lines), [*keys, "_class"], "left_anti"
         )
         zero_rows = lonely.select(

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal, getcontext
 import pytest
 from pyspark.sql import functions as F
 
-from pnlspread.functions.decimals import exact_share, share_via_28, spread, spread_cents
+from pnlspread.functions.decimals import amount_halves, cents_product, exact_share, share_halves, share_via_28, spread, spread_cents
 
 getcontext().prec = 90
 
@@ -82,3 +82,15 @@ def test_products_are_exact_for_any_size(spark):
         assert all(r[2] == (r[0] * r[1]).quantize(unit, ROUND_HALF_UP) for r in got)
     got = df.where("a = round(a, 2)").select("a", "s", spread_cents(F.col("a"), F.col("s"), 12)).collect()
     assert got and all(r[2] == (r[0] * r[1]).quantize(quantum[12], ROUND_HALF_UP) for r in got)
+
+
+def test_cents_from_integer_halves(spark):
+    """The integer product equals exact arithmetic up to its widest operands, on both sides of a half cent."""
+    rnd = random.Random(9)
+    rows = [(Decimal(rnd.randint(-(10**d), 10**d)) / 10**6, Decimal(rnd.randint(-(10**18), 10**18) * rnd.choice((1, 7))) / 10**18) for d in range(1, 18) for _ in range(30)]
+    rows += [(Decimal(a), Decimal(s)) for a in ("99999999999.999999", "-99999999999.999999", "0.01", "-0.03", "0.000001", "0") for s in ("7.999999999999999999", "-7.999999999999999999", "0.5", "0.499999999999999999", "1", "0")]
+    df = spark.createDataFrame(rows, "a decimal(38,6), s decimal(38,18)")
+    got = df.select("a", "s", cents_product(amount_halves(F.col("a")), share_halves(F.col("s")))).collect()
+    assert all(r[2] == int(q(r[0] * r[1], 2) * 100) for r in got)
+    wide = spark.createDataFrame([(Decimal(10**11), Decimal(8))], "a decimal(38,6), s decimal(38,18)")
+    assert wide.select(*amount_halves(F.col("a")), *share_halves(F.col("s"))).first() == (None,) * 6
