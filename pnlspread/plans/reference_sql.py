@@ -167,6 +167,15 @@ from m_recon
 """
 )
 
+# The three scopes' rows, numbered in class and ledger order within each dataset and scope.
+ALLOCATION_ORDERED_SQL = f"""
+select *, row_number() over (
+  partition by owner, fund, alloc_type
+  order by encode(AllocationClass), encode(LedgerAccount), AccountSegmentID, encode(pool),
+           encode(AllocationClassCode) nulls first) as position
+from ({ALLOCATION_THREE_SQL})
+"""
+
 ALLOCATION_SQL = {
     "allocation_master": ALLOCATION_MASTER_SQL,
     "allocation_onshore": ALLOCATION_ONSHORE_SQL,

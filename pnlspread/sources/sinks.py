@@ -30,6 +30,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def write_in_order(df: DataFrame, path: str, partition_by: list[str], position: str) -> None:
+    """:func:`write_partitions` for rows that already lie in ranges of ``position``: each file keeps them in that order."""
+    ordered = df.sortWithinPartitions(*partition_by, position)
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
     df.write.mode("append").parquet(path)
@@ -50,14 +56,8 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str], order: list[str
     writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).csv(path)
 
 
-def write_csv_header(df: DataFrame, path: str) -> None:
-    """A CSV folder at ``path`` that holds the header row of ``df`` and nothing else."""
-    empty = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
-    empty.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-
-
-def written_values(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """The whole-number values of partition ``column`` that have files under ``path``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
-    value = F.regexp_extract("path", f"{column}=(-?[0-9]+)", 1)
-    return files.select(value.alias(column)).where(F.col(column) != "").select(F.col(column).cast("bigint")).distinct()
+def write_csv_headers(columns: list[str], values: DataFrame, path: str, partition: str) -> None:
+    """For each of ``values`` (one column, ``partition``) a CSV file that holds the header of ``columns`` alone."""
+    names = [F.lit(c).alias(c) for c in columns if c != partition]
+    writer = values.select(partition, *names).write.mode("overwrite").option("header", False).option("encoding", "UTF-8")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition).csv(path)

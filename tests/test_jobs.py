@@ -5,16 +5,24 @@ from __future__ import annotations
 import csv
 import glob
 import os
+from datetime import datetime
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from pnlspread import schemas
 from pnlspread.operators import combined as cb
 from pnlspread.operators import reports as rp
 from pnlspread.operators import history as hs
+from pnlspread.operators.ordering import numbered
 from pnlspread.operators.runs import RUN_COLUMNS, allocate_requests
-from pnlspread.plans import allocation, jobs, serving
+from pnlspread.operators.versions import dataset_versions
+from pnlspread.plans import allocation, jobs, serving, statements
 from pnlspread.plans.inputs import Inputs
-from tests.conftest import data_dir, spark_rows
+from pnlspread.plans.reference_sql import ALLOCATION_ORDERED_SQL
+from pnlspread.sources import sinks
+from tests.conftest import assert_same_rows, data_dir, duck_over, spark_rows
 
 
 def test_run_allocation_replaces_datasets_as_a_whole(spark, scratch_dir):
@@ -90,3 +98,94 @@ def test_written_allocation_equals_the_computed_one_on_odd_rows(spark):
     written = serving.allocation_results(spark, root)
     assert written.columns == want.columns
     assert spark_rows(written) == spark_rows(want)
+
+
+def test_ordered_allocation(spark, scratch_dir):
+    """Positions equal the reference SQL's, and each file of a dataset and scope continues the one before."""
+    root, out = data_dir("odd"), os.path.join(scratch_dir, "ordered")
+    jobs.run_ordered_allocation(spark, root, out)
+    jobs.run_ordered_allocation(spark, root, out)
+    assert_same_rows(jobs.read_ordered_results(spark, out), duck_over(root), ALLOCATION_ORDERED_SQL)
+    for folder in glob.glob(f"{out}/owner=*/fund=*/alloc_type=*"):
+        positions = [p for name in sorted(glob.glob(f"{folder}/*.parquet")) for p in pq.read_table(name, partitioning=None)["position"].to_pylist() if p]
+        assert positions == list(range(1, len(positions) + 1))
+
+
+def test_positions_within_a_group_that_spreads_over_tasks(spark):
+    rows = [(g, None if k % 7 == 0 else k % 5, k) for g, n in (("a", 3000), ("b", 1), ("c", 40)) for k in range(n)]
+    frame = spark.createDataFrame(rows, "g string, x int, y int").repartition(5)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    found = numbered(frame, ["g"], ["x", "y"])
+    spark.conf.unset(merging)
+    assert found.where("g = 'a'").select(F.spark_partition_id()).distinct().count() > 1
+    expected = {}
+    for g in "abc":
+        own = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        expected |= {r: k for k, r in enumerate(own, 1)}
+    assert {tuple(r[:3]): r.position for r in found.collect()} == expected
+
+
+def upload(number, sheets, day, landed=None):
+    at = datetime(2026, 1, day)
+    return number, "o", " f ", "made up.xlsx", sheets, at, landed or at
+
+
+def write_tables(spark, root, uploads, tranche, pl):
+    for name, rows, schema in (("fund_uploads", uploads, schemas.FUND_UPLOADS), ("tranche_rows", tranche, schemas.TRANCHE_ROWS), ("pl_rows", pl, schemas.PL_ROWS)):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def account(number, row, pool, who, gross, tag=None):
+    return number, "TrancheData", row, pool, who, Decimal(gross), tag
+
+
+def line(number, row, pool, ledger, amount):
+    return number, "PL", row, pool, None, ledger, Decimal(amount), None, None, None
+
+
+def test_a_current_sheet_without_rows_empties_its_dataset(spark, scratch_dir):
+    root, out = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "tranche")
+    first, rows = upload(1, ["Tranche Data"], 1), [account(1, 2, "A", 7, "5"), account(1, 2, "A", 7, "5"), account(1, 3, None, 7, "5")]
+    write_tables(spark, root, [first], rows, [])
+    jobs.load_current_sheet(spark, root, schemas.TRANCHE_SHEET, out)
+    assert [(r.owner, r.fund, r.row_no) for r in jobs.read_current_sheet(spark, schemas.TRANCHE_SHEET, out).collect()] == [("o", "f", 2)]
+    write_tables(spark, root, [first, upload(2, ["TrancheData"], 2)], rows, [])
+    jobs.load_current_sheet(spark, root, schemas.TRANCHE_SHEET, out)
+    assert jobs.read_current_sheet(spark, schemas.TRANCHE_SHEET, out).count() == 0
+
+
+def test_history_of_hand_worked_versions(spark, scratch_dir):
+    """The second upload restates one class, the third lands last though it was made before the fourth."""
+    root = os.path.join(scratch_dir, "tables")
+    uploads = [upload(1, ["TrancheData", "PL"], 1), upload(2, ["P L"], 2), upload(3, ["TrancheData"], 3, datetime(2026, 2, 1)), upload(4, ["PL"], 4), upload(5, ["Notes"], 5)]
+    tranche = [account(1, 2, "A", 1, "1"), account(1, 3, "A", 2, "1"), account(1, 4, "B", 1, "1"), account(3, 2, "A", 1, "1"), account(3, 3, "C", 3, "1")]
+    pl = [line(1, 2, "a", "x", "10"), line(1, 3, "B", "x", "6"), line(2, 2, "a", "x", "10"), line(2, 3, "B", "x", "7"), line(4, 2, "a", "x", "10"), line(4, 3, "b", "x", "7")]
+    write_tables(spark, root, uploads, tranche, pl)
+    found = {(r.version, r.AccountSegmentID): tuple(r)[5:] for r in statements.allocation_history(spark, root).collect()}
+    money = lambda *values: tuple(v if v is None else Decimal(v) for v in values)
+    assert found == {
+        (1, 1): (1, 1, *money(11, None, None)), (1, 2): (1, 1, *money(5, None, None)),
+        (2, 1): (1, 2, *money(12, 11, 1)), (2, 2): (1, 2, *money(5, 5, 0)),
+        (3, 1): (3, 2, *money(10, 12, -2)), (3, 2): (3, 2, *money(None, 5, -5)), (3, 3): (3, 2, *money(0, None, 0)),
+        (4, 1): (3, 4, *money(10, 10, 0)), (4, 3): (3, 4, *money(0, 0, 0)),
+    }
+
+
+def test_history_equals_an_allocation_of_each_version(spark):
+    root = data_dir("odd")
+    tables = Inputs(spark, root).tables
+    runs = dataset_versions(tables.uploads()).withColumn("request_id", F.xxhash64("owner", "fund", "version")).withColumn("ready", F.lit(True))
+    sums = allocate_requests(runs, tables.tranche_rows(), tables.pl_rows()).groupBy("request_id", "alloc_type", "AccountSegmentID").agg(F.sum(F.coalesce("AllocatedPL", F.lit(0))).alias("AllocatedPL"))
+    want = sums.join(runs, "request_id").select("owner", "fund", "version", "alloc_type", "AccountSegmentID", "AllocatedPL")
+    found = statements.allocation_history(spark, root).where("AllocatedPL is not null")
+    assert spark_rows(found, want.columns) == spark_rows(want)
+
+
+def test_csv_of_a_request_that_no_longer_matches(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "csv")
+    rows = spark.createDataFrame([(1, "a,b"), (2, "c")], "request_id bigint, Ledger string")
+    sinks.write_csv(rows, out, ["request_id"], ["Ledger"])
+    sinks.write_csv_headers(rows.columns, rows.where("request_id = 2").select("request_id"), out, "request_id")
+    texts = {k: "".join(open(name, encoding="utf-8").read() for name in glob.glob(f"{out}/request_id={k}/*.csv")) for k in (1, 2)}
+    assert texts == {1: 'Ledger\n"a,b"\n', 2: "Ledger\n"}
