@@ -21,6 +21,8 @@ from pnlspread.llm.bytetext import LOWER, blocks, shingles, string_bytes, word_h
 WIDTH = 5
 RADIUS = 16
 ITEMS_AT_ONCE = 10_000
+#: Longer texts are searched in pieces of so many words, each with one longest item more, so that memory stays bounded.
+PIECE = 1 << 16
 LEAKS = "doc_id long, item_id long, first_word int, n_words int, similarity double"
 
 
@@ -107,6 +109,17 @@ class ItemIndex:
                     found[item] = alike, a, long
         return found
 
+    def search_pieces(self, words: np.ndarray, values: np.ndarray, anchors: np.ndarray, similarity: float) -> dict[int, tuple[float, int, int]]:
+        """:func:`search` over a text of any length; of equally similar windows the first counts."""
+        found: dict[int, tuple[float, int, int]] = {}
+        longest = max(self.sizes)
+        for a in range(0, max(1, len(words) - longest), PIECE):
+            b = a + PIECE + longest
+            near = anchors[(anchors >= a) & (anchors < b)] - a
+            for item, (alike, at, n) in self.search(words[a:b], values[a:b], near, similarity).items() if len(near) else ():
+                if alike > found.get(item, (0.0,))[0]:
+                    found[item] = alike, a + at, n
+        return found
 
     def leaks(self, batch: pa.RecordBatch, similarity: float) -> list[tuple[int, int, int, int, float]]:
         """Row number, item id, first word, words and similarity of every leak in a batch of texts."""
@@ -121,7 +134,7 @@ class ItemIndex:
             for text in np.unique(owner).tolist():
                 a, b = ends[text] - have[text], ends[text]
                 own = words[word_ends[text] - counts[text] : word_ends[text]]
-                best = self.search(own, values[a:b], anchors[owner == text] - a, similarity)
+                best = self.search_pieces(own, values[a:b], anchors[owner == text] - a, similarity)
                 rows += [(i + text, self.ids[item], at, n, alike) for item, (alike, at, n) in sorted(best.items())]
         return rows
 
@@ -144,7 +157,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.75) -> D
     Columns: ``doc_id``, ``item_id``, ``first_word``, ``n_words``,
     ``similarity``.  Each block of items passes over all documents.  Items
     without words match nothing; items with fewer than five words match only
-    texts that consist of them.
+    texts that consist of them.  Null and empty documents hold no item.
     """
 
     def pass_over(index: ItemIndex) -> DataFrame:

@@ -212,8 +212,8 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encoded, "doc_id long, n_tokens long, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Audit columns of encoded documents: digests of the ids and of the text that the library decodes from them."""
+def decode_documents(encoded: DataFrame, model_file: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Audit columns of encoded documents: digests of the ids and of the text that the library decodes from them; ``ids`` too if wanted."""
     model_file = model_file or default_model()
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +227,8 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
                 ids = ids.as_py()
                 digests.append(hashlib.sha256(",".join([names[i] for i in ids]).encode()).hexdigest())
                 texts.append(hashlib.sha256(library.decode(ids).encode() if ids else b"").hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), pa.array(digests, pa.string()), pa.array(texts, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            columns = {"doc_id": batch.column("doc_id"), "n_tokens": batch.column("n_tokens"), "ids_sha256": pa.array(digests, pa.string()), "decoded_sha256": pa.array(texts, pa.string())}
+            yield pa.RecordBatch.from_pydict(columns | ({"ids": batch.column("ids")} if keep_ids else {}))
 
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    kinds = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decoded, kinds)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections import Counter
 from itertools import combinations
@@ -132,6 +133,24 @@ def test_repeated_passages(docs, rows):
         assert len(found[doc_id].spans) == len(re.findall(b"\1+", bytes(gone)))
 
 
+def test_repeated_passages_of_400_bytes(spark):
+    """All documents of a small corpus against a plain search for strings that start twice."""
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    texts = {r.doc_id: (r.text or "").encode() for r in table.select("doc_id", "text").collect()}
+    counts = Counter(hash(t[i : i + 400]) for t in texts.values() for i in range(len(t) - 399))
+    found = {r.doc_id: r for r in suffixes.remove_repeats(table).collect()}
+    assert set(found) == set(texts)
+    for doc_id, data in texts.items():
+        gone, until = bytearray(len(data)), 0
+        for i in range(len(data) - 399):
+            if counts[hash(data[i : i + 400])] > 1:
+                gone[max(i, until) : i + 400] = b"\1" * (i + 400 - max(i, until))
+                until = i + 400
+        assert found[doc_id].kept == bytes(b for b, g in zip(data, gone) if not g), doc_id
+        assert [(s.begin, s.end) for s in found[doc_id].spans] == [m.span() for m in re.finditer(b"\1+", bytes(gone))]
+    assert any(r.spans for r in found.values())
+
+
 def test_empty_tables(nothing):
     for job in (exact.copy_groups, exact.without_copies, near.near_copies, near.without_near_copies, lines.repeated_lines, suffixes.remove_repeats):
         assert job(nothing).count() == 0

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pnlspread.llm import chat, hosts, language, leaks, pieces, quality
+from pnlspread.llm.bytetext import shingles, string_bytes, word_hashes
 from tests.llm.conftest import prose
 
 
@@ -31,7 +34,10 @@ def test_chat_events_fold_and_read_back(spark):
     assert [chat.unescape(found[1].formatted[a:b]) for a, b in zip(found[1].loss_begin, found[1].loss_end)] == [forged]
     assert chat.parse(found[2].formatted) == [("", "")]
     assert chat.parse(found[None].formatted) == [("a\nb%25", "x")]
-    assert chat.chat_digests(chat.format_chats(events)).count() == 3
+    digests = {r.conv_id: r for r in chat.chat_digests(chat.format_chats(events)).collect()}
+    said = f"user\nHi\n{forged}\nassistant\n{forged}\n"
+    assert tuple(digests[1]) == (1, 2, hashlib.sha256(said.encode()).hexdigest(), len(forged), hashlib.sha256(forged.encode()).hexdigest(), len(found[1].formatted))
+    assert len(digests) == 3
     assert chat.format_chats(events.limit(0)).count() == 0
 
 
@@ -76,6 +82,60 @@ def test_leaks(spark, docs, nothing):
     assert leaks.find_leaks(held, items.limit(0)).count() == leaks.find_leaks(nothing, items).count() == 0
 
 
+def test_leaks_equal_a_scan_of_all_windows(monkeypatch):
+    """Every window within the radius and alike enough is found, in one piece or in many."""
+    r = random.Random(6)
+    items = [(k, prose(700 + k, n)) for k, n in enumerate((20, 20, 24, 31))]
+    texts = [" ".join([prose(k, r.randrange(40)), " ".join(f"new{r.random()}" if r.random() < 0.03 else w for w in items[k % 4][1].split()), prose(90 + k, 60)]) for k in range(40)]
+    index, expected = leaks.ItemIndex(items), {}
+    for row, text in enumerate(texts):
+        words = word_hashes(*string_bytes(pa.array([text])))[0]
+        runs = shingles(words, np.array([len(words)]), leaks.WIDTH)[0]
+        sums = leaks.running_bits(words)
+        for k, (item, known) in enumerate(items):
+            size = len(known.split())
+            own = word_hashes(*string_bytes(pa.array([known])))[0]
+            target = leaks.fingerprints(leaks.running_bits(own), np.array([0]), size)
+            near = [a for a in range(len(words) - size + 1) if np.bitwise_count(leaks.fingerprints(sums, np.array([a]), size) ^ target)[0] <= leaks.RADIUS]
+            alike = [(leaks.weighted_similarity(runs[a : a + size - 4], index.shingles[k]), -a) for a in near]
+            if alike and max(alike)[0] >= 0.75:
+                expected[row, item] = -max(alike)[1], size, max(alike)[0]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    assert len(expected) > 20
+    for piece in (leaks.PIECE, 13):
+        monkeypatch.setattr(leaks, "PIECE", piece)
+        assert {row[:2]: row[2:] for row in leaks.ItemIndex(items).leaks(batch, 0.75)} == expected
+
+
+def test_ranks_equal_those_of_a_dense_matrix(spark):
+    r = np.random.default_rng(2)
+    weights = np.where(r.random((8, 8)) < 0.4, r.integers(1, 5, (8, 8)), 0).astype(float)
+    start = np.array([0.5, 0.25, 0.25, 0, 0, 0, 0, 0])
+    links = [("t", f"h{a}", f"h{b}", float(weights[a, b])) for a, b in zip(*np.nonzero(weights))]
+    seeds = [("t", f"h{a}", float(4 * start[a])) for a in range(3)]
+    found = hosts.spread(spark.createDataFrame(links, "topic string, src string, dst string, weight double"), spark.createDataFrame(seeds, "topic string, host string, seed double"), rounds=4, stored_every=2)
+    moves = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    rank = 0.3 * start
+    for _ in range(4):
+        rank = 0.3 * start + 0.7 * rank @ moves
+    assert {x.host: pytest.approx(x["rank"]) for x in found.collect()} == {f"h{k}": v for k, v in enumerate(rank) if v}
+
+
+def test_quality_scores_equal_gaussian_densities():
+    r = np.random.default_rng(1)
+    size = len(quality.STATISTICS)
+    groups = {k: r.normal(k, 1 + k, (400 + 100 * k, size)) for k in (0, 1)}
+    model = quality.Discriminant({k: (float(len(x)), x.sum(axis=0), x.T @ x) for k, x in groups.items()})
+    pooled = sum(x.T @ x for x in groups.values()) / 900
+    x, logs = r.normal(0.5, 1, (50, size)), []
+    for group in groups.values():
+        covariance, weight = np.cov(group.T, bias=True), 0.1 + size / len(group)
+        covariance = covariance * np.where(np.eye(size), 1, 1 - weight) + (1e-3 * np.diag(pooled).mean() + 1e-9) * np.eye(size)
+        apart = x - group.mean(axis=0)
+        logs.append(np.log(len(group)) - 0.5 * np.linalg.slogdet(covariance)[1] - 0.5 * (apart * np.linalg.solve(covariance, apart.T).T).sum(axis=1))
+    assert np.allclose(model.scores(x), 1 / (1 + np.exp(logs[0] - logs[1])))
+
+
 def test_page_rules_and_trust(spark):
     link = '<a href="http://{}/x">'
     pages = [
@@ -115,11 +175,20 @@ def test_network_gradients():
         assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(grads[name][at], rel=0.05, abs=1e-4)
 
 
+def test_prediction_and_training_read_alike():
+    """The probabilities that documents get give the loss that training sees."""
+    r = np.random.default_rng(4)
+    network = language.ByteNetwork(["a", "b", "c"], hidden=5)
+    segments, labels = r.integers(1, 256, (6, 20)).astype(np.uint8), np.array([0, 1, 2, 0, 1, 2])
+    chances = network.positions(segments.T)[:, np.arange(6), labels]
+    assert network.gradients(segments, labels)[0] == pytest.approx(-np.log(chances).mean(), rel=1e-4)
+
+
 def test_languages_and_quality_on_held_out_rows(spark, nothing):
     r = random.Random(2)
     sounds = {"ka": ["ka", "ki", "ko", "tu"], "le": ["le", "la", "ou", "re"]}  # made-up languages
     rows = [(i, " ".join("".join(r.choices(sounds[lang], k=3)) for _ in range(r.randint(5, 40))), lang) for i in range(300) for lang in [r.choice(["ka", "le"])]]
-    rows += [(300, None, "ka"), (301, "12 !", None), (None, "kaki kotu", None)]
+    rows += [(300, None, "ka"), (301, "12 ½² ① !", None), (None, "kaki kotu", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.identify_languages(docs).collect()
     truth = {i: lang for i, _, lang in rows[:300]}
