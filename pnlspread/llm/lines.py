@@ -25,7 +25,7 @@ from pnlspread.llm.bytetext import LOWER, blocks, distinct, mixed, string_bytes,
 from pnlspread.llm.tables import stored
 
 CLASSES = 1 << 16
-LINES = "id long, text_hash long, line int, n int, set_a long, set_b long, bits long, rare array<long>"
+LINES = "id long, text_hash long, line int, n int, set_a long, set_b long, bits long, rare array<int>"
 
 
 def line_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,10 +97,12 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
                     keys[2, full] = np.bitwise_xor.reduceat(np.uint64(1) << (mixed(values) >> np.uint64(58)), first[full])
                 prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + 1)
                 rare = values[np.arange(len(values)) - np.repeat(first, sizes) < np.repeat(prefix, sizes)]
+                # words that fall together in 32 bits only add candidates
+                rare = mixed(rare).astype(np.uint32).view(np.int32)
                 own = batch.select(["id", "text_hash"]).take(pa.array(owner))
                 bounds = np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(number.astype(np.int32)), pa.array(sizes.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in keys), pa.ListArray.from_arrays(bounds, rare.view(np.int64))],
+                    [*own.columns, pa.array(number.astype(np.int32)), pa.array(sizes.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in keys), pa.ListArray.from_arrays(bounds, rare)],
                     ["id", "text_hash", "line", "n", "set_a", "set_b", "bits", "rare"],
                 )
 
@@ -156,11 +158,12 @@ def similar_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     tokens = stored(tokens.join(heads, "token"), "tokens")
 
     # most lines of a large group repeat the first line that has their rare words; one comparison each settles them
-    met = tokens.filter("head < number").groupBy(F.col("number").alias("later"), F.col("head").alias("earlier")).count()
-    nearest = met.groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
-    sizes = sets.select("number", "n", "bits")
-    nearest = nearest.join(sizes.alias("x"), F.col("earlier") == F.col("x.number")).join(sizes.alias("y"), F.col("later") == F.col("y.number"))
-    settled = stored(repeats(nearest.filter(can_be_similar("x", "y")).select("earlier", "later")), "settled")
+    own = ["number", "n", "bits"]
+    # one exchange serves both counts
+    met = tokens.filter("head < number").select(*own, "head").repartition("number")
+    nearest = met.groupBy(*own, "head").count().groupBy(*own).agg(F.max_by("head", "count").alias("head"))
+    nearest = nearest.alias("y").join(sets.select(*own).alias("x"), F.col("y.head") == F.col("x.number")).filter(can_be_similar("x", "y"))
+    settled = stored(repeats(nearest.select(F.col("x.number").alias("earlier"), F.col("y.number").alias("later"))), "settled")
     # only lines that are still open need all their partners, among which settled lines count too
     x, y = tokens.alias("x"), tokens.join(settled, tokens["number"] == settled["later"], "left_anti").alias("y")
     behind = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= needed(F.col("x.n"), F.col("y.n"))
