@@ -46,7 +46,7 @@ from pnlspread.functions.decimals import (
 from pnlspread.functions.sizing import sized_broadcast
 from pnlspread.operators.allocate import MASTER_SCOPE, OFFSHORE_SCOPE, ONSHORE_SCOPE, Scope, by_width, rare_classes
 from pnlspread.operators.shares import account_partitions
-from pnlspread.schemas import GROSS_SUM, LINE_AMOUNT, MONEY, SENTINEL_LEDGER, SHARE
+from pnlspread.schemas import GROSS_SUM, LINE_AMOUNT, MASTER, MONEY, OFFSHORE, ONSHORE, SENTINEL_LEDGER, SHARE
 
 SCOPES: tuple[tuple[str, Scope], ...] = (("m", MASTER_SCOPE), ("on", ONSHORE_SCOPE), ("off", OFFSHORE_SCOPE))
 POOL, ACCOUNT, GROSS = "AllocationClass", "AccountSegmentID", "AdjustedBeginningGross"
@@ -202,12 +202,25 @@ def wide_recon(pieces: DataFrame, lines: DataFrame, keys: list[str]) -> DataFram
 
 
 @dataclass
-class ThreeScopes:
-    """The wide rows and their long (per-scope) form, all lazy."""
+class Reconciled:
+    """Every account's shares and every line's reconciliation: enough for totals by line, without the pieces.
+
+    ``lines`` are all lines; ``recon`` those that reached accounts, with ``sum_<s>``,
+    ``ledger_<s>`` and ``diff_<s>`` (null where a scope has no piece of the line).
+    """
 
     keys: list[str]
     shares: DataFrame
     lines: DataFrame
+    rare: DataFrame | None
+    recon: DataFrame
+
+
+@dataclass
+class ThreeScopes:
+    """The wide rows and their long (per-scope) form, all lazy."""
+
+    base: Reconciled
     wide: DataFrame
     long: DataFrame
 
@@ -217,8 +230,8 @@ def _allocated(s: str) -> Column:
     return F.when(F.col(f"hold_{s}"), actual + F.col(f"diff_{s}")).otherwise(actual).cast(MONEY)
 
 
-def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(0, 1, 2)) -> ThreeScopes:
-    """Allocate the three scopes side by side; ``codes`` are their alloc_type values."""
+def reconcile_three(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Reconciled:
+    """Shares of the three scopes, and what the pieces of each line add up to."""
     accounts = wide_accounts(tranche, keys).persist()
     shares = wide_shares(accounts, keys).select(
         "*", F.lower(POOL).alias("_class"), *[h.alias(f"s{k}_{s}") for s, _ in SCOPES for k, h in enumerate(share_halves(F.col(f"ep_{s}")))]
@@ -226,10 +239,16 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(0,
     lines = wide_lines(pl, keys).persist()
     wide_share, wide_line = (reduce(or_, [F.coalesce(F.abs(f"{c}_{s}") >= most, F.lit(False)) for s, _ in SCOPES]) for c, most in (("ep", WIDEST_SHARE), ("a", WIDEST_AMOUNT)))
     rare = rare_classes(shares, lines, keys, wide_share, wide_line)
-    first = _pieces(shares, lines, keys, rare, [])
-    enriched = wide_recon(first, lines, keys)
+    recon = wide_recon(_pieces(shares, lines, keys, rare, []), lines, keys).persist()
+    return Reconciled(keys, shares, lines, rare, recon)
+
+
+def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(MASTER, ONSHORE, OFFSHORE)) -> ThreeScopes:
+    """Allocate the three scopes side by side; ``codes`` are their alloc_type values."""
+    base = reconcile_three(tranche, pl, keys)
+    shares, lines = base.shares, base.lines
     carry = [f"{c}_{s}" for s, _ in SCOPES for c in RECON]
-    final = _pieces(shares, enriched, keys, rare, carry)
+    final = _pieces(shares, base.recon, keys, base.rare, carry)
     final = final.select("*", *[cents_to_money(F.col(f"cents_{s}")).alias(f"actual_{s}") for s, _ in SCOPES])
     wide = final.select("*", *[_allocated(s).alias(f"alloc_{s}") for s, _ in SCOPES])
 
@@ -275,7 +294,7 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(0,
             F.when(F.col(f"hold_{s}"), F.lit(None).cast(MONEY)).otherwise(zero(18, 2)).alias("AllocatedPL"),
         )
         long = long.unionByName(zero_rows)
-    return ThreeScopes(keys, shares, lines, wide, long)
+    return ThreeScopes(base, wide, long)
 
 
 def combined_from_wide(wide: DataFrame, amount: str, keep_sentinel: bool) -> DataFrame:

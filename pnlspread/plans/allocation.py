@@ -164,6 +164,11 @@ def allocation_master_untagged(spark: SparkSession, root: str) -> DataFrame:
     return _single_scope(spark, root, alloc.UNTAGGED_MASTER_SCOPE)
 
 
+def reconciled(inputs: Inputs) -> three.Reconciled:
+    """Shares and reconciled lines of every ready dataset, without their pieces."""
+    return three.reconcile_three(inputs.ready_tranche, inputs.ready_pl, DATASET)
+
+
 def three_wide(inputs: Inputs) -> three.ThreeScopes:
     """Master, Onshore and Offshore pieces of every ready dataset, side by side."""
     return three.allocate_three(inputs.ready_tranche, inputs.ready_pl, DATASET)

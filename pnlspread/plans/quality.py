@@ -8,7 +8,8 @@ from pnlspread.operators import allocate as alloc
 from pnlspread.operators import checks as ck
 from pnlspread.operators import history as hs
 from pnlspread.operators import shares as sh
-from pnlspread.plans.allocation import three_scopes
+from pnlspread.operators import totals
+from pnlspread.plans.allocation import reconciled
 from pnlspread.plans.inputs import Inputs
 from pnlspread.schemas import DATASET
 from pnlspread.sources import sheets as st
@@ -101,7 +102,7 @@ def check_pl_split(spark: SparkSession, root: str) -> DataFrame:
 
 def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Scope lines whose allocated pieces do not add up to the ledger amount."""
-    return ck.reconciliation_gaps(three_scopes(Inputs(spark, root)))
+    return totals.reconciliation_gaps(reconciled(Inputs(spark, root)))
 
 
 def check_share_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +113,7 @@ def check_share_sum(spark: SparkSession, root: str) -> DataFrame:
 
 def scope_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset and scope: P&L to allocate, allocated, accounts and lines."""
-    return ck.scope_totals(three_scopes(Inputs(spark, root)))
+    return totals.scope_totals(reconciled(Inputs(spark, root)))
 
 
 def dataset_health(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +133,7 @@ def dataset_health(spark: SparkSession, root: str) -> DataFrame:
         ck.count_per_dataset(ck.class_case_conflicts(inputs.tranche), "case_conflicts"),
         ck.count_per_dataset(ck.duplicate_accounts(inputs.tranche), "duplicate_accounts"),
         ck.count_per_dataset(ck.code_conflicts(inputs.pl), "code_conflicts"),
-        ck.count_per_dataset(ck.reconciliation_gaps(three_scopes(inputs)), "gaps"),
+        ck.count_per_dataset(totals.reconciliation_gaps(reconciled(inputs)), "gaps"),
         ck.count_per_dataset(ck.pl_split_gaps(inputs.pl), "split_errors"),
     ]
     return ck.dataset_health(up.list_funds(inputs.uploads), up.fund_readiness(inputs.uploads), checks)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pnlspread.operators import combined as cb
 from pnlspread.operators import reports as rp
+from pnlspread.operators import totals
+from pnlspread.operators.pivots import pivot
 from pnlspread.operators.three import combined_from_wide
-from pnlspread.plans.allocation import three_wide
+from pnlspread.plans.allocation import reconciled, three_wide
 from pnlspread.plans.inputs import Inputs
 from pnlspread.schemas import SENTINEL_LEDGER
 
@@ -34,35 +36,32 @@ def combined_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def combined_pl(spark: SparkSession, root: str) -> DataFrame:
     """Combined PL: per-line totals over the three scopes."""
-    return cb.combined_pl(_detail(spark, root))
+    return totals.combined_pl(reconciled(Inputs(spark, root)))
 
 
-def detail_ledgers(inputs: Inputs) -> list[str]:
-    """The ledgers Combined Detail will hold, read off the PL lines and class names.
+def detail_lines(inputs: Inputs) -> DataFrame:
+    """Class and ledger of every line in Combined Detail, per dataset.
 
     A Master line reaches the detail when its class matches a pool of the
-    dataset; finding them needs only class-level data, not the allocation.
+    dataset; finding them needs only PL lines and class names, not the allocation.
     """
     lines = inputs.ready_pl.select(
         "owner", "fund", F.lower("AllocationClass").alias("AllocationClass"), "LedgerAccount"
-    )
+    ).where(F.col("LedgerAccount") != SENTINEL_LEDGER)
     pools = inputs.ready_tranche.select(
         "owner", "fund", F.lower("AllocationClass").alias("AllocationClass")
     ).distinct()
-    found = (
-        lines.join(pools, ["owner", "fund", "AllocationClass"], "left_semi")
-        .where(F.col("LedgerAccount") != F.lit(SENTINEL_LEDGER))
-        .select("LedgerAccount")
-        .distinct()
-        .collect()
-    )
-    return sorted(r[0] for r in found)
+    return lines.distinct().join(pools, ["owner", "fund", "AllocationClass"], "left_semi")
+
+
+def detail_ledgers(inputs: Inputs) -> list[str]:
+    """The ledgers of Combined Detail in order; they become the pivots' columns."""
+    return sorted(r[0] for r in detail_lines(inputs).select("LedgerAccount").distinct().collect())
 
 
 def _pivot(spark: SparkSession, root: str, kind: str) -> DataFrame:
     inputs = Inputs(spark, root)
-    detail = combined_from_wide(three_wide(inputs).wide, "alloc", keep_sentinel=False)
-    return cb.pivot(detail, kind, detail_ledgers(inputs))
+    return pivot(reconciled(inputs), kind, detail_ledgers(inputs))
 
 
 def pivot_all(spark: SparkSession, root: str) -> DataFrame:
@@ -97,12 +96,12 @@ def report_top100(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_options_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class choices of each dataset's report filters."""
-    return rp.class_choices(_detail(spark, root))
+    return rp.class_choices(detail_lines(Inputs(spark, root)))
 
 
 def filter_options_ledgers(spark: SparkSession, root: str) -> DataFrame:
     """Ledger choices of each dataset's report filters."""
-    return rp.ledger_choices(_detail(spark, root))
+    return rp.ledger_choices(detail_lines(Inputs(spark, root)))
 
 
 def report_filter_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -121,9 +120,10 @@ def report_filter_class(spark: SparkSession, root: str) -> DataFrame:
 def serve_report_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every queued report request answered in long form (request, row keys, measure, value)."""
     inputs = Inputs(spark, root, requested_only=True)
-    wide = three_wide(inputs).wide.persist()
+    three = three_wide(inputs)
+    wide = three.wide.persist()
     detail = combined_from_wide(wide, "alloc", keep_sentinel=False)
     actual = combined_from_wide(wide, "actual", keep_sentinel=True)
     return rp.all_reports_long(
-        inputs.tables.report_requests(), detail, actual, cb.combined_summary(detail), cb.combined_pl(detail)
+        inputs.tables.report_requests(), detail, actual, cb.combined_summary(detail), totals.combined_pl(three.base)
     )

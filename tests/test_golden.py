@@ -12,8 +12,10 @@ import pytest
 from pnlspread import schemas
 from pnlspread.operators import combined as cb
 from pnlspread.operators import legacy as lg
+from pnlspread.operators import totals
 from pnlspread.operators.allocate import allocate, allocate_scopes
-from pnlspread.operators.three import allocate_three, combined_from_wide
+from pnlspread.operators.pivots import pivot
+from pnlspread.operators.three import allocate_three, combined_from_wide, reconcile_three
 from tests.conftest import spark_rows
 
 KEYS = ["owner", "fund"]
@@ -106,21 +108,22 @@ def test_combined_reports(inputs):
     tranche, pl = inputs
     three = allocate_scopes(tranche, pl, KEYS).result
     detail = cb.combined_detail(three)
-    totals = {(r.AllocationClass, r.LedgerAccount, r.AccountSegmentID): r.TotalAllocatedPL for r in detail.collect()}
-    assert totals == {
+    by_piece = {(r.AllocationClass, r.LedgerAccount, r.AccountSegmentID): r.TotalAllocatedPL for r in detail.collect()}
+    assert by_piece == {
         ("alpha", "4000", 101): D("63.34"), ("alpha", "4000", 102): D("63.33"), ("alpha", "4000", 103): D("33.33"),
         ("alpha", "5000", 101): D("-16.66"), ("alpha", "5000", 102): D("-16.67"),
         ("alpha", "5000", 103): D("-26.67"),
         ("beta", "4000", 201): D("277.78"), ("beta", "4000", 202): D("1333.34"), ("beta", "4000", 203): D("-111.11"),
         ("delta", "4000", 401): D("0"), ("delta", "4000", 402): D("0"),
     }
-    pnl = {(r.AllocationClass, r.LedgerAccount): r.TOTALPNL for r in cb.combined_pl(detail).collect()}
+    base = reconcile_three(tranche, pl, KEYS)
+    pnl = {(r.AllocationClass, r.LedgerAccount): r.TOTALPNL for r in totals.combined_pl(base).collect()}
     assert pnl == {("alpha", "4000"): D("160.00"), ("alpha", "5000"): D("-60.00"),
                    ("beta", "4000"): D("1500.01"), ("delta", "4000"): D("0")}
     summary = {r.AccountSegmentID: r.TotalAllocatedPL for r in cb.combined_summary(detail).collect()}
     assert summary == {101: D("46.68"), 102: D("46.66"), 103: D("6.66"), 201: D("277.78"),
                        202: D("1333.34"), 203: D("-111.11"), 401: D("0"), 402: D("0")}
-    wide = cb.pivot(detail, "ALL", ["4000", "5000"])
+    wide = pivot(base, "ALL", ["4000", "5000"])
     assert wide.columns[-6:] == ["4000_MasterPL", "4000_OnshorePL", "4000_OffshorePL",
                                  "5000_MasterPL", "5000_OnshorePL", "5000_OffshorePL"]
     cell = wide.where("AccountSegmentID = 101").select("4000_MasterPL", "5000_MasterPL").first()
