@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,7 +267,13 @@ class Allocation:
     lines: DataFrame
     pieces: DataFrame
     recon: DataFrame
-    result: DataFrame
+    ready: DataFrame
+    rare: DataFrame | None
+
+    @cached_property
+    def result(self) -> DataFrame:
+        """The final rows; asking for them runs the reconciliation."""
+        return place_residual(self.ready, self.lines, self.recon, self.keys, self.rare)
 
 
 def allocate(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Allocation:
@@ -282,9 +289,7 @@ def allocate(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Allocation:
     ready = ready_shares(shares)
     rare = rare_classes(ready, lines, keys, F.abs("EP") >= WIDEST_SHARE, F.abs("Amount") >= WIDEST_AMOUNT)
     pieces = spread_lines(ready, lines, keys, rare)
-    recon = reconcile(pieces, keys)
-    result = place_residual(ready, lines, recon, keys, rare)
-    return Allocation(keys, accounts, shares, lines, pieces, recon, result)
+    return Allocation(keys, accounts, shares, lines, pieces, reconcile(pieces, keys), ready, rare)
 
 
 def allocate_scopes(
