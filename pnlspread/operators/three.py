@@ -252,7 +252,7 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(MA
     final = final.select("*", *[cents_to_money(F.col(f"cents_{s}")).alias(f"actual_{s}") for s, _ in SCOPES])
     wide = final.select("*", *[_allocated(s).alias(f"alloc_{s}") for s, _ in SCOPES])
 
-    base = [*keys, "pool", "AllocationClass", "AllocationClassCode", "LedgerAccount", ACCOUNT]
+    row_key = [*keys, "pool", "AllocationClass", "AllocationClassCode", "LedgerAccount", ACCOUNT]
     entries = F.array(*[
         F.when(
             F.col(f"actual_{s}").isNotNull(),
@@ -269,7 +269,7 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(MA
         )
         for (s, _), code in zip(SCOPES, codes)
     ])
-    long = wide.select(*base, F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    long = wide.select(*row_key, F.inline(F.filter(entries, lambda e: e.isNotNull())))
 
     # Scope accounts whose class has no line in that scope get one '0' row there.
     for (s, _), code in list(zip(SCOPES, codes))[1:]:
