@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pnlspread.operators import allocate as alloc
 from pnlspread.operators import checks as ck
 from pnlspread.operators import history as hs
+from pnlspread.operators import mistakes
 from pnlspread.operators import shares as sh
 from pnlspread.operators import totals
 from pnlspread.plans.allocation import reconciled
@@ -73,6 +74,18 @@ def check_unallocated_pl(spark: SparkSession, root: str) -> DataFrame:
     return ck.unallocated_lines(alloc.pl_lines(inputs.ready_pl, DATASET), inputs.ready_tranche)
 
 
+def suggest_pl_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class that P&L without accounts was probably meant for."""
+    inputs = Inputs(spark, root)
+    return mistakes.suggested_classes(alloc.pl_lines(inputs.ready_pl, DATASET), inputs.ready_tranche)
+
+
+def misfiled_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that each TrancheData upload shares with its own dataset's past and with another's."""
+    tables = Inputs(spark, root).tables
+    return mistakes.misfiled_uploads(tables.uploads(), tables.tranche_rows())
+
+
 def check_zero_gross_pools(spark: SparkSession, root: str) -> DataFrame:
     """Classes with zero or missing capital and the P&L they leave unplaced."""
     inputs = Inputs(spark, root)

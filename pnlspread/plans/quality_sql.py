@@ -74,6 +74,32 @@ group by u.owner, u.fund, u.sheet, u.upload_id, u.landed_at, u.uploaded_at
 """
 )
 
+MISFILED_UPLOADS_SQL = (
+    "with"
+    + _SHEETS
+    + """,
+log as (
+  select *, row_number() over same_dataset as version, lead(upload_id) over same_dataset is null as current
+  from sheets where sheet = 'TrancheData' window same_dataset as (partition by owner, fund order by uploaded_at, upload_id)),
+held as (select distinct upload_id, AccountSegmentID from tranche_rows where AccountSegmentID is not null),
+shared as (
+  select l.upload_id, e.owner, e.fund, count(distinct h.AccountSegmentID) as n,
+    l.owner = e.owner and l.fund = e.fund as own
+  from log l join held h using (upload_id) join held g on g.AccountSegmentID = h.AccountSegmentID
+    join log e on e.upload_id = g.upload_id and (e.uploaded_at, e.upload_id) < (l.uploaded_at, l.upload_id)
+  group by all),
+others as (
+  select * from shared where not own
+  qualify row_number() over (partition by upload_id order by n desc, owner, fund) = 1)
+select l.upload_id, l.owner, l.fund, l.version, l.current, count(*) as accounts,
+  coalesce(any_value(s.n), 0) as known, any_value(o.owner) as other_owner, any_value(o.fund) as other_fund,
+  coalesce(any_value(o.n), 0) as other_known
+from log l join held using (upload_id)
+  left join shared s on s.upload_id = l.upload_id and s.own left join others o on o.upload_id = l.upload_id
+group by l.upload_id, l.owner, l.fund, l.version, l.current
+"""
+)
+
 _ASOF = (
     "with"
     + _SHEETS
@@ -233,6 +259,7 @@ QUALITY_SQL = {
     "quarantine_rows": QUARANTINE_ROWS_SQL,
     "upload_history": UPLOAD_HISTORY_SQL,
     "late_uploads": LATE_UPLOADS_SQL,
+    "misfiled_uploads": MISFILED_UPLOADS_SQL,
     "current_uploads_asof": CURRENT_UPLOADS_ASOF_SQL,
     "restatement_candidates": RESTATEMENT_CANDIDATES_SQL,
     "check_unallocated_pl": CHECK_UNALLOCATED_PL_SQL,
