@@ -46,7 +46,7 @@ from pnlspread.functions.decimals import (
 from pnlspread.functions.sizing import sized_broadcast
 from pnlspread.operators.allocate import MASTER_SCOPE, OFFSHORE_SCOPE, ONSHORE_SCOPE, Scope, by_width, rare_classes
 from pnlspread.operators.shares import account_partitions
-from pnlspread.schemas import GROSS_SUM, LINE_AMOUNT, MASTER, MONEY, OFFSHORE, ONSHORE, SENTINEL_LEDGER, SHARE
+from pnlspread.schemas import DATASET, GROSS_SUM, LINE_AMOUNT, MASTER, MONEY, OFFSHORE, ONSHORE, SENTINEL_LEDGER, SHARE
 
 SCOPES: tuple[tuple[str, Scope], ...] = (("m", MASTER_SCOPE), ("on", ONSHORE_SCOPE), ("off", OFFSHORE_SCOPE))
 POOL, ACCOUNT, GROSS = "AllocationClass", "AccountSegmentID", "AdjustedBeginningGross"
@@ -297,9 +297,11 @@ def allocate_three(tranche: DataFrame, pl: DataFrame, keys: list[str], codes=(MA
     return ThreeScopes(base, wide, long)
 
 
-def combined_from_wide(wide: DataFrame, amount: str, keep_sentinel: bool) -> DataFrame:
+def combined_from_wide(wide: DataFrame, amount: str, keep_sentinel: bool, keys: list[str] = DATASET) -> DataFrame:
     """Combined Detail (``amount`` = 'alloc') or before-adjustment (``amount`` = 'actual') rows.
 
+    ``keys`` are those that the accounts were allocated by.
+
     A scope's value is matched only when its piece exists and the class code
     is not null; unmatched values read as 0 and their EP as null.
     """
@@ -313,7 +315,7 @@ def combined_from_wide(wide: DataFrame, amount: str, keep_sentinel: bool) -> Dat
     on = F.when(matched("on"), F.coalesce(F.col(f"{amount}_on"), zero(18, 2))).otherwise(zero(18, 2))
     off = F.when(matched("off"), F.coalesce(F.col(f"{amount}_off"), zero(18, 2))).otherwise(zero(18, 2))
     return rows.select(
-        "owner", "fund", "pool", "AllocationClass", "AllocationClassCode", "LedgerAccount", ACCOUNT,
+        *keys, "pool", "AllocationClass", "AllocationClassCode", "LedgerAccount", ACCOUNT,
         F.col("ep_m").alias("MasterEP"),
         F.when(matched("on"), F.col("ep_on")).alias("OnshoreEP"),
         F.when(matched("off"), F.col("ep_off")).alias("OffshoreEP"),
