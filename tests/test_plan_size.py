@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pnlspread.operators.allocate import allocate
+from pnlspread.operators.legacy import allocate_v1
 from pnlspread.operators.reports import first_lines
 from pnlspread.operators.statements import account_statements, wide_statements
 from pnlspread.operators.three import allocate_three, wide_pieces
@@ -42,3 +44,8 @@ def test_preview_makes_the_pieces_of_the_first_lines_only(spark):
     lines = first_lines(base, 3)
     assert spark_rows(lines, ["AllocationClass", "LedgerAccount"]) == [("alpha", "Fees")]
     assert wide_pieces(base, lines).where("LedgerAccount <> '0'").count() == 3
+
+
+def test_plans_of_single_allocations_are_short(spark):
+    for rows in (allocate(*tables(spark), KEYS).result, allocate_v1(*tables(spark), KEYS)):
+        assert len(rows._jdf.queryExecution().analyzed().toString().splitlines()) < 60
