@@ -49,3 +49,11 @@ def test_preview_makes_the_pieces_of_the_first_lines_only(spark):
 def test_plans_of_single_allocations_are_short(spark):
     for rows in (allocate(*tables(spark), KEYS).result, allocate_v1(*tables(spark), KEYS)):
         assert len(rows._jdf.queryExecution().analyzed().toString().splitlines()) < 60
+
+
+def test_allocations_keep_nothing_in_memory(spark):
+    """Steps kept in memory stay there after the results are read, with a copy of their plans in every later one."""
+    spark.catalog.clearCache()
+    for rows in (allocate_three(*tables(spark), KEYS).long, allocate(*tables(spark), KEYS).result, allocate_v1(*tables(spark), KEYS)):
+        assert rows.count() > 0
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
