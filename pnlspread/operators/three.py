@@ -83,15 +83,15 @@ def wide_shares(accounts: DataFrame, keys: list[str], classes: DataFrame) -> Dat
 
     Each account also gets its lower-cased class (``_class``) and what ``classes``
     says of it, null for a class without lines.  ``_spelling`` numbers the pools of
-    a lower-cased class from 1, ``_spellings`` counts them.
+    a lower-cased class from 1, ``_spellings`` counts them.  Accounts come in the order of :func:`by_run`.
     """
     totals = accounts.groupBy(*keys, POOL).agg(*[F.sum(f"g_{s}").alias(f"t_{s}") for s, _ in SCOPES])
-    raw = accounts.join(sized_broadcast(totals), [*keys, POOL]).select(
-        *keys, POOL, ACCOUNT,
-        *[c for s, _ in SCOPES for c in (f"g_{s}", f"in_{s}")],
-        *[F.when(F.col(f"in_{s}"), exact_share(F.col(f"g_{s}"), F.col(f"t_{s}"))).alias(f"ep0_{s}")
-          for s, _ in SCOPES],
-    )
+    totals = sized_broadcast(totals)
+
+    def with_shares(rows: DataFrame) -> DataFrame:
+        shares = [F.when(F.col(f"in_{s}"), exact_share(F.col(f"g_{s}"), F.col(f"t_{s}"))).alias(f"ep0_{s}") for s, _ in SCOPES]
+        return rows.join(totals, [*keys, POOL]).select(*rows.columns, *shares)
+
     stat_aggs = []
     for s, _ in SCOPES:
         ep = F.col(f"ep0_{s}")
@@ -99,7 +99,7 @@ def wide_shares(accounts: DataFrame, keys: list[str], classes: DataFrame) -> Dat
             F.sum(ep).alias(f"epsum_{s}"),
             F.max(F.when(ep.isNotNull(), F.struct(ep.alias("ep"), (-F.col(ACCOUNT)).alias("neg")))).alias(f"top_{s}"),
         ]
-    stats = raw.groupBy(*keys, POOL).agg(*stat_aggs)
+    stats = with_shares(accounts).groupBy(*keys, POOL).agg(*stat_aggs)
     cols = []
     for s, _ in SCOPES:
         diff = F.lit(1).cast("decimal(1,0)") - F.col(f"epsum_{s}").cast("decimal(36,18)")
@@ -111,8 +111,10 @@ def wide_shares(accounts: DataFrame, keys: list[str], classes: DataFrame) -> Dat
     pools = stats.select(*keys, POOL, F.lower(POOL).alias("_class"), *cols).select(
         "*", F.row_number().over(same_class.orderBy(POOL)).alias("_spelling"), F.count("*").over(same_class).alias("_spellings")
     )
-    holders = pools.join(classes, [*keys, "_class"], "left")
-    joined = raw.join(sized_broadcast(holders), [*keys, POOL], "left")
+    holders = pools.join(classes, [*keys, "_class"], "left").drop("_class")
+    # accounts are put in order before their shares are worked out: Spark reads them twice for that
+    placed = by_run(accounts.withColumn("_class", F.lower(POOL)), keys)
+    joined = with_shares(placed).join(sized_broadcast(holders), [*keys, POOL], "left")
     out = [*keys, POOL, ACCOUNT, "_spelling", "_spellings", *[c for c in classes.columns if c not in keys]]
     for s, _ in SCOPES:
         hold = F.coalesce(F.col(ACCOUNT) == F.col(f"holder_{s}"), F.lit(False))
@@ -259,7 +261,7 @@ def reconcile_three(tranche: DataFrame, pl: DataFrame, keys: list[str]) -> Recon
     lines = numbered.join(classes.select(*keys, F.col("_class").alias("AllocationClass"), CLASS_NO), [*keys, "AllocationClass"])
     accounts = stored(wide_accounts(tranche, keys), "accounts")
     halves = [h.alias(f"s{k}_{s}") for s, _ in SCOPES for k, h in enumerate(share_halves(F.col(f"ep_{s}")))]
-    shares = stored(by_run(wide_shares(accounts, keys, classes), keys).select("*", *halves), "shares")
+    shares = stored(wide_shares(accounts, keys, classes).select("*", *halves), "shares")
     wide_share, wide_line = (reduce(or_, [F.coalesce(F.abs(f"{c}_{s}") >= most, F.lit(False)) for s, _ in SCOPES]) for c, most in (("ep", WIDEST_SHARE), ("a", WIDEST_AMOUNT)))
     rare = rare_classes(shares, numbered, keys, wide_share, wide_line)
     sums = stored(pool_sums(shares, lines, keys, rare), "line-sums")
