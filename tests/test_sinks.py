@@ -21,3 +21,10 @@ def test_stored_steps_leave_no_shuffles(spark, stored):
     assert shuffles(spark) <= before
     assert spark.conf.get(setting) == was
     assert {tuple(r) for r in counts.collect()} == {(k, 100) for k in range(10)}
+
+
+def test_written_partitions_leave_no_shuffles(spark, scratch_dir):
+    before = shuffles(spark)
+    sinks.write_partitions(spark.range(1000).withColumn("k", F.col("id") % 10), f"{scratch_dir}/results", ["k"])
+    assert shuffles(spark) <= before
+    assert spark.read.parquet(f"{scratch_dir}/results").groupBy("k").count().where("count = 100").count() == 10
