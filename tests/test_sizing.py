@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from pnlspread.functions import sizing
+from pnlspread.session import sized_as_rows
+from pnlspread.sources.sinks import stored
 from tests.conftest import spark_rows
 
 
@@ -21,3 +23,25 @@ def test_large_class_is_dealt_to_several_tasks(spark, monkeypatch):
     tasks = joined(accounts, "inner").where("class = 'hot'").groupBy(F.spark_partition_id()).count()
     assert tasks.count() > 4
     assert tasks.agg(F.max("count")).first()[0] < 600
+
+
+def joined_plan(rows, side, how="inner") -> str:
+    return rows.join(side, "id", how)._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_side_too_large_to_broadcast_is_not_broadcast_for_its_small_files(spark, monkeypatch):
+    rows, side = spark.range(100), spark.range(50).withColumn("name", F.lit("x" * 50))
+    assert "BroadcastHashJoin" in joined_plan(rows, sizing.sized_broadcast(side))
+    monkeypatch.setattr(sizing, "MAX_BYTES", 1000)
+    for how in ("inner", "left", "left_semi"):
+        assert "BroadcastHashJoin" not in joined_plan(rows, sizing.sized_broadcast(side), how)
+
+
+def test_stored_steps_are_planned_by_the_size_of_their_rows(spark):
+    """A million equal names take 4 MB in a file and 60 MB in memory."""
+    table = stored(spark.range(1 << 20).withColumn("name", F.lit("x" * 40)), "names")
+    files = spark.read.parquet(*table.inputFiles())
+    assert "BroadcastHashJoin" in joined_plan(files, files.withColumnRenamed("name", "other"))
+    with sized_as_rows(spark):
+        files = spark.read.parquet(*table.inputFiles())
+        assert "BroadcastHashJoin" not in joined_plan(files, files.withColumnRenamed("name", "other"))
