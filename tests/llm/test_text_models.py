@@ -51,6 +51,15 @@ def test_tokens_equal_the_library(docs, nothing):
     assert pieces.decode_documents(pieces.encode_documents(nothing)).count() == 0
 
 
+def test_round_trip_takes_one_worker_for_each_task(docs, nothing):
+    in_steps = pieces.decode_documents(pieces.encode_documents(docs), keep_ids=True)
+    at_once = pieces.round_trip(docs, keep_ids=True)
+    assert at_once.columns == in_steps.columns
+    assert sorted(at_once.collect(), key=repr) == sorted(in_steps.collect(), key=repr)
+    assert at_once._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert pieces.round_trip(nothing).count() == 0
+
+
 def test_both_agendas_agree_with_the_library():
     vocabulary = pieces.Pieces(pieces.default_model())
     r = random.Random(5)
