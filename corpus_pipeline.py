@@ -35,7 +35,7 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The ids of every document that is left, with digests of them and of the text that they decode to."""
-    return pieces.decode_documents(pieces.encode_documents(docs), keep_ids=True)
+    return pieces.round_trip(docs, keep_ids=True)
 
 
 STAGES = [
